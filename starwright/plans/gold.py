@@ -23,6 +23,7 @@ DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first
                         "marital_status", "gender", "birthdate", "create_date"]
 DIM_PRODUCT_COLUMNS = ["product_key", "product_id", "product_number", "product_name", "category_id", "category",
                        "sub_category", "maintenance", "product_cost", "product_line", "start_date"]
+GOLD_OBJECTS = ["dim_customers", "dim_products", "fact_sales"]
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
                 "sales_amount", "quantity", "price"]
 

@@ -11,8 +11,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.plans import checks, reports
-from starwright.plans.warehouse import Warehouse
+from starwright.plans import checks, jobs, reports
+from starwright.plans.gold import GOLD_OBJECTS
+from starwright.plans.warehouse import DEFAULT_AS_OF, Warehouse, read_sources
+from starwright.session import scratch_path
+from starwright.sources.tables import Catalog
 
 Run = Callable[[SparkSession, str], DataFrame]
 
@@ -95,3 +98,40 @@ check_customer_countries = _over_dir(checks.check_customer_countries)
 check_erp_orphans = _over_dir(checks.check_erp_orphans)
 check_product_categories = _over_dir(checks.check_product_categories)
 check_repeated_sales_lines = _over_dir(checks.check_repeated_sales_lines)
+
+
+# jobs that store tables: they write into a fresh catalog under the shared checkpoint folder
+def scratch_catalog(spark: SparkSession, label: str) -> Catalog:
+    """A new, empty set of layer namespaces under the session's shared checkpoint folder."""
+    root = scratch_path(spark, label)
+    return Catalog(spark, root, prefix=f"{label}_{root.rsplit('-', 1)[-1]}_")
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuilds the six cleaned tables from the raw tables under ``source_dir`` and reports rows written."""
+    catalog = scratch_catalog(spark, "warehouse")
+    return jobs.load_silver(spark, read_sources(spark, source_dir), catalog, DEFAULT_AS_OF)
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the cleaned tables, then publishes the star schema from them and reports row counts."""
+    catalog = scratch_catalog(spark, "warehouse")
+    jobs.load_silver(spark, read_sources(spark, source_dir), catalog, DEFAULT_AS_OF).collect()
+    report = jobs.build_gold(spark, catalog, DEFAULT_AS_OF)
+    for name in GOLD_OBJECTS:
+        catalog.publish_view(catalog.scan_table("gold", name), name)
+    return report
+
+
+def describe_gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the star schema, then lists its columns with types and descriptions."""
+    catalog = scratch_catalog(spark, "warehouse")
+    jobs.load_silver(spark, read_sources(spark, source_dir), catalog, DEFAULT_AS_OF).collect()
+    jobs.build_gold(spark, catalog, DEFAULT_AS_OF).collect()
+    return jobs.describe_gold_catalog(spark, catalog)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the nineteen standing checks over the raw tables under ``source_dir``, keeping their rows."""
+    catalog = scratch_catalog(spark, "quality")
+    return jobs.quality_report(Warehouse.from_dir(spark, source_dir), catalog)

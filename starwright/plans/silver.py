@@ -50,16 +50,17 @@ def silver_customers(raw: DataFrame) -> DataFrame:
     Rows without an id are dropped. A null creation date loses to any date; ties
     are broken on the remaining raw columns so the result is reproducible.
     """
-    kept = latest_per_key(
-        drop_null_keys(raw, ["cust_id"]),
-        ["cust_id"],
-        [F.col("cust_create_date").desc_nulls_last()]
-        + [F.col(c).asc_nulls_first() for c in ("cust_key", "cust_firstname", "cust_lastname",
-                                                 "cust_marital_status", "cust_gndr")],
-    )
+    kept = latest_per_key(drop_null_keys(raw, ["cust_id"]), ["cust_id"], newest_customer_first())
     return clean_customer_rows(kept)
 
 
+def newest_customer_first() -> list:
+    """Order of a customer's versions: newest creation date first (null last), then the other columns."""
+    return [F.col("cust_create_date").desc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in ("cust_key", "cust_firstname", "cust_lastname", "cust_marital_status",
+                                             "cust_gndr")]
+
+
 def clean_customer_rows(rows: DataFrame) -> DataFrame:
     """Row-level customer cleansing (names and codes), without deduplication."""
     return rows.select(

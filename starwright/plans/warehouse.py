@@ -29,9 +29,27 @@ class Warehouse:
     every clock-dependent rule of a run.
     """
 
-    def __init__(self, raw: dict[str, DataFrame], as_of: datetime.date = DEFAULT_AS_OF):
-        self.raw = raw
+    def __init__(self, raw: dict[str, DataFrame] | None = None, as_of: datetime.date = DEFAULT_AS_OF,
+                 cleaned: dict[str, DataFrame] | None = None):
+        self.raw = raw or {}
         self.as_of = as_of
+        # Stored cleaned tables, by source name, used in place of rebuilding them from raw.
+        self.cleaned = cleaned or {}
+
+    @classmethod
+    def from_cleaned(cls, cleaned: dict[str, DataFrame], as_of: datetime.date = DEFAULT_AS_OF) -> Warehouse:
+        """A warehouse whose business layer is built from already stored cleaned tables."""
+        return cls(None, as_of, cleaned)
+
+    @property
+    def spark(self) -> SparkSession:
+        frames = list(self.raw.values()) + list(self.cleaned.values())
+        return frames[0].sparkSession
+
+    def _silver(self, name: str, build) -> DataFrame:
+        if name in self.cleaned:
+            return self.cleaned[name]
+        return build()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, as_of: datetime.date = DEFAULT_AS_OF) -> Warehouse:
@@ -40,27 +58,27 @@ class Warehouse:
     # cleaned layer
     @cached_property
     def silver_customers(self) -> DataFrame:
-        return silver.silver_customers(self.raw["crm_cust_info"])
+        return self._silver("crm_cust_info", lambda: silver.silver_customers(self.raw["crm_cust_info"]))
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return silver.silver_products(self.raw["crm_prd_info"])
+        return self._silver("crm_prd_info", lambda: silver.silver_products(self.raw["crm_prd_info"]))
 
     @cached_property
     def silver_sales(self) -> DataFrame:
-        return silver.silver_sales(self.raw["crm_sales_details"])
+        return self._silver("crm_sales_details", lambda: silver.silver_sales(self.raw["crm_sales_details"]))
 
     @cached_property
     def silver_demographics(self) -> DataFrame:
-        return silver.silver_demographics(self.raw["erp_cust_az12"], self.as_of)
+        return self._silver("erp_cust_az12", lambda: silver.silver_demographics(self.raw["erp_cust_az12"], self.as_of))
 
     @cached_property
     def silver_locations(self) -> DataFrame:
-        return silver.silver_locations(self.raw["erp_loc_a101"])
+        return self._silver("erp_loc_a101", lambda: silver.silver_locations(self.raw["erp_loc_a101"]))
 
     @cached_property
     def silver_categories(self) -> DataFrame:
-        return silver.silver_categories(self.raw["erp_px_cat_g1v2"])
+        return self._silver("erp_px_cat_g1v2", lambda: silver.silver_categories(self.raw["erp_px_cat_g1v2"]))
 
     def silver_tables(self) -> dict[str, DataFrame]:
         """The six cleaned tables under their stored names, in load order."""
