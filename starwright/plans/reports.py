@@ -366,3 +366,18 @@ def customer_segments(w: Warehouse, as_of: datetime.date | None = None) -> DataF
         "recency_days", "r_score", "f_score", "m_score",
         F.coalesce("segment", F.lit("no_orders")).alias("segment"),
     )
+
+
+def number_sales_lines(w: Warehouse) -> DataFrame:
+    """Every cleaned order line with a dense ``line_key`` 1..N in a fixed global order.
+
+    The order is all nine columns ascending, nulls first, text in binary order;
+    lines equal in all nine are interchangeable, so the result is determined.
+    Numbering range-partitions on the full line, so even a hot order or
+    product spreads across buckets.
+    """
+    from starwright.operators.surrogate import surrogate_key
+
+    s = w.silver_sales
+    numbered, _ = surrogate_key(s, [F.col(c).asc_nulls_first() for c in s.columns], "line_key")
+    return numbered
