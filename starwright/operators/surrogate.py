@@ -5,7 +5,7 @@ one task. Here the rows are range-partitioned on the sort order instead, each
 row records its bucket and position inside its sorted bucket, and that staged
 result is checkpointed so the sampled range boundaries are fixed once. A
 per-bucket count (one row per bucket, a bounded table) gives each bucket's
-offset, which is broadcast back. The cost is one range shuffle, the same as a
+offset, applied as a literal array indexed by bucket. The cost is one range shuffle, the same as a
 global sort, plus one write of the staged rows to the checkpoint directory.
 """
 
@@ -13,14 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.session import checkpoint
 
 _BUCKET = "__sk_bucket"
 _POS = "__sk_pos"
-_OFFSET = "__sk_offset"
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
@@ -41,21 +40,16 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
         .withColumn(_POS, F.monotonically_increasing_id())
     )
     staged = checkpoint(staged)
-    counts = staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__sk_count"))
     # One row per non-empty bucket: small and bounded by the bucket count.
-    offsets = counts.select(
-        _BUCKET,
-        F.coalesce(
-            F.sum("__sk_count").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFFSET),
-        "__sk_count",
-    ).collect()
-    total = sum(int(r["__sk_count"]) for r in offsets)
-    offset_df = spark.createDataFrame([(int(r[_BUCKET]), int(r[_OFFSET])) for r in offsets],
-                                      f"{_BUCKET} INT, {_OFFSET} BIGINT")
+    counts = {int(r[_BUCKET]): int(r["__sk_count"])
+              for r in staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__sk_count")).collect()}
+    offsets, running = [], 0
+    for bucket in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(bucket, 0)
+    # The offsets become a literal array indexed by bucket: no join, no Python at run time.
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1) \
+        if offsets else F.lit(0).cast("long")
     local = F.col(_POS) - F.shiftleft(F.col(_BUCKET).cast("long"), 33)
-    numbered = staged.join(F.broadcast(offset_df), _BUCKET).select(
-        (F.col(_OFFSET) + local + 1).alias(name), *df.columns
-    )
-    return numbered, total
+    numbered = staged.select((offset + local + 1).alias(name), *df.columns)
+    return numbered, running
