@@ -9,18 +9,28 @@ from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import fold_key
 
-# Rows up to which a lookup side may be broadcast once its size is known.
-BROADCAST_MAX_ROWS = 2_000_000
+# Bytes up to which a side may be broadcast once its size is known.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Assumed bytes per value when estimating a row's width from its schema.
+_WIDTHS = {"string": 64, "long": 8, "integer": 4, "date": 4, "double": 8, "boolean": 1, "timestamp_ntz": 8,
+           "timestamp": 8, "short": 2, "byte": 1, "float": 4}
 
-def sized_broadcast(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only when its known row count is within ``max_rows``.
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Size of ``rows`` rows of ``df``'s schema, with generous widths for text."""
+    width = 16 + sum(_WIDTHS.get(f.dataType.typeName(), 32) for f in df.schema.fields)
+    return rows * width
+
+
+def sized_broadcast(df: DataFrame, rows: int | None, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Marks ``df`` for broadcast only when its exact row count puts it within ``max_bytes``.
 
     With no known size, or above the bound, the DataFrame is returned as is and
     Spark plans a shuffle join (adaptive execution may still broadcast it at run
     time from measured sizes, and splits skewed partitions).
     """
-    if rows is not None and rows <= max_rows:
+    if rows is not None and estimated_bytes(df, rows) <= max_bytes:
         return F.broadcast(df)
     return df
 

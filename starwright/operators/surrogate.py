@@ -20,6 +20,7 @@ from starwright.session import checkpoint
 
 _BUCKET = "__sk_bucket"
 _POS = "__sk_pos"
+_SALT = "__sk_salt"
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
@@ -32,9 +33,13 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
     """
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows equal on every sort column are interchangeable; a per-row salt as the
+    # last sort key lets the range boundaries split even a huge group of copies.
+    salted = df.withColumn(_SALT, F.monotonically_increasing_id())
+    order = [*order_by, F.col(_SALT).asc()]
     staged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        salted.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         # Both are evaluated in the sorted partition, in row order.
         .withColumn(_BUCKET, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
