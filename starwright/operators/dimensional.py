@@ -23,14 +23,15 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * width
 
 
-def sized_broadcast(df: DataFrame, rows: int | None, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+def sized_broadcast(df: DataFrame, rows: int | None, max_bytes: int | None = None) -> DataFrame:
     """Marks ``df`` for broadcast only when its exact row count puts it within ``max_bytes``.
 
     With no known size, or above the bound, the DataFrame is returned as is and
     Spark plans a shuffle join (adaptive execution may still broadcast it at run
     time from measured sizes, and splits skewed partitions).
     """
-    if rows is not None and estimated_bytes(df, rows) <= max_bytes:
+    bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    if rows is not None and estimated_bytes(df, rows) <= bound:
         return F.broadcast(df)
     return df
 
