@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.cleanse import capitalize, fold_key
+from starwright.functions.cleanse import capitalize, fold_key, prefer_source
 from starwright.operators.dimensional import integrate_sources, left_lookup, sized_broadcast
 from starwright.operators.rows import current_rows
 from starwright.operators.surrogate import surrogate_key
-from starwright.plans.silver import CRM_MISSING, ERP_MISSING
+from starwright.plans.silver import ERP_MISSING
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name", "country",
                         "marital_status", "gender", "birthdate", "create_date"]
@@ -33,7 +33,7 @@ class Dimension:
     """A numbered dimension and its row count (known exactly from the numbering)."""
 
     frame: DataFrame
-    rows: int
+    rows: int | None
 
 
 def customer_rows(customers: DataFrame, locations: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def customer_rows(customers: DataFrame, locations: DataFrame, demographics: Data
         (locations, "cid", ["cntry"]),
         (demo, "cid", ["bdate", "gen", "erp_matched"]),
     ])
-    gender = F.when(F.upper(F.col("cust_gndr")) != CRM_MISSING.upper(), capitalize("cust_gndr")) \
-        .otherwise(F.coalesce(F.col("gen"), F.lit(ERP_MISSING)))
+    # The CRM value wins unless it is the missing label; then the ERP value, then the label.
+    gender = prefer_source(capitalize("cust_gndr"), "gen", ERP_MISSING)
     return wide.select(
         F.col("cust_id").alias("customer_id"),
         F.col("cust_key").alias("customer_number"),
@@ -146,6 +146,14 @@ def star_rows(sales: DataFrame, products: Dimension, customers: Dimension | None
     return joined.select(*FACT_COLUMNS, *STAR_PRODUCT_ATTRS, *STAR_CUSTOMER_ATTRS)
 
 
+def star_from_fact(fact: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+    """Star rows from a stored fact: each row with the dimension rows of its surrogate keys."""
+    p = sized_broadcast(products.frame.select("product_key", *STAR_PRODUCT_ATTRS), products.rows)
+    c = sized_broadcast(customers.frame.select("customer_key", *STAR_CUSTOMER_ATTRS), customers.rows)
+    joined = fact.join(p, "product_key", "left").join(c, "customer_key", "left")
+    return joined.select(*FACT_COLUMNS, *STAR_PRODUCT_ATTRS, *STAR_CUSTOMER_ATTRS)
+
+
 def fact_sales(star: DataFrame) -> DataFrame:
     """The sales fact: nine columns per line and match pair."""
     return star.select(*FACT_COLUMNS)

@@ -86,6 +86,12 @@ def stored_tables(catalog: Catalog, layer: str) -> dict[str, DataFrame]:
     return {name: catalog.scan_table(layer, name) for name in schemas.SOURCES}
 
 
+def stored_warehouse(catalog: Catalog, as_of: datetime.date = DEFAULT_AS_OF) -> Warehouse:
+    """A warehouse over the stored layers: raw, cleaned and published tables, nothing rebuilt."""
+    published = {name: catalog.scan_table("gold", name) for name in gold.GOLD_OBJECTS}
+    return Warehouse(stored_tables(catalog, "bronze"), as_of, stored_tables(catalog, "silver"), published)
+
+
 def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
     """Publishes both dimensions and the fact from the stored cleaned tables, as one build.
 

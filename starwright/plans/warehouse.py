@@ -30,11 +30,13 @@ class Warehouse:
     """
 
     def __init__(self, raw: dict[str, DataFrame] | None = None, as_of: datetime.date = DEFAULT_AS_OF,
-                 cleaned: dict[str, DataFrame] | None = None):
+                 cleaned: dict[str, DataFrame] | None = None, published: dict[str, DataFrame] | None = None):
         self.raw = raw or {}
         self.as_of = as_of
         # Stored cleaned tables, by source name, used in place of rebuilding them from raw.
         self.cleaned = cleaned or {}
+        # Stored gold tables (dim_customers, dim_products, fact_sales), used in place of a new build.
+        self.published = published or {}
 
     @classmethod
     def from_cleaned(cls, cleaned: dict[str, DataFrame], as_of: datetime.date = DEFAULT_AS_OF) -> Warehouse:
@@ -43,7 +45,7 @@ class Warehouse:
 
     @property
     def spark(self) -> SparkSession:
-        frames = list(self.raw.values()) + list(self.cleaned.values())
+        frames = list(self.raw.values()) + list(self.cleaned.values()) + list(self.published.values())
         return frames[0].sparkSession
 
     def _silver(self, name: str, build) -> DataFrame:
@@ -98,10 +100,14 @@ class Warehouse:
 
     @cached_property
     def customers(self) -> gold.Dimension:
+        if "dim_customers" in self.published:
+            return gold.Dimension(self.published["dim_customers"], None)
         return gold.dim_customers(self.silver_customers, self.silver_locations, self.silver_demographics)
 
     @cached_property
     def products(self) -> gold.Dimension:
+        if "dim_products" in self.published:
+            return gold.Dimension(self.published["dim_products"], None)
         return gold.dim_products(self.silver_products, self.silver_categories)
 
     @property
@@ -114,6 +120,8 @@ class Warehouse:
 
     @cached_property
     def star(self) -> DataFrame:
+        if "fact_sales" in self.published:
+            return gold.star_from_fact(self.published["fact_sales"], self.products, self.customers)
         return gold.star_rows(self.silver_sales, self.products, self.customers)
 
     @cached_property
@@ -123,4 +131,6 @@ class Warehouse:
 
     @property
     def fact_sales(self) -> DataFrame:
+        if "fact_sales" in self.published:
+            return self.published["fact_sales"]
         return gold.fact_sales(self.star)

@@ -134,3 +134,25 @@ def test_quality_report_keeps_rows_and_summarises(spark, scratch):
     by_name = {r["check_name"]: r for r in report}
     assert by_name["check_fact_orphans"]["result_rows"] > 0
     assert by_name["check_dim_customer_keys"]["result_rows"] == 0
+
+
+def test_reports_over_stored_layers_match_a_fresh_build(spark, scratch):
+    from starwright.plans import reports
+
+    source = str(data_dir() / "sf0.01")
+    raw = read_sources(spark, source)
+    cat = _catalog(spark, scratch, "stored_")
+    for name, df in raw.items():
+        cat.full_refresh(df, "bronze", name)
+    jobs.load_silver(spark, jobs.stored_tables(cat, "bronze"), cat).collect()
+    jobs.build_gold(spark, cat).collect()
+    stored = jobs.stored_warehouse(cat)
+    fresh = Warehouse(raw)
+    for report in (reports.monthly_sales_trend, reports.revenue_by_category_year, reports.sales_by_gender_marital,
+                   reports.top_customers_by_country):
+        a, b = report(stored), report(fresh)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, report.__name__
+    summary = {r["check_name"]: r["result_rows"] for r in jobs.quality_report(stored, cat).collect()}
+    assert summary["check_fact_orphans"] == fresh.star.filter(
+        F.col("product_key").isNull() | F.col("customer_key").isNull()).count()
+    assert summary["check_dim_product_keys"] == 0
