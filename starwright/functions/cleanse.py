@@ -110,14 +110,15 @@ def int_to_date(c: ColumnLike) -> Column:
     Values that are not positive, not exactly 8 digits, or not a real calendar
     day become null. No year range applies.
     """
-    col = _col(c).cast("int")
+    col = _col(c)
     year = F.call_function("div", col, F.lit(10000)).cast("int")
     month = (F.call_function("div", col, F.lit(100)) % 100).cast("int")
-    day = col % 100
-    plausible = col.between(10000000, 99999999) & month.between(1, 12) & day.between(1, 31)
-    # Integer arithmetic instead of a string parse; CASE evaluates make_date only for valid months.
-    first = F.when(plausible, F.make_date(year, month, F.lit(1)))
-    return F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1))
+    day = (col % 100).cast("int")
+    # Integer parts into one built-in that yields null for impossible days: no string parse,
+    # and a small expression (filters on the parsed date are pushed below the projection and
+    # repeat it; large generated methods are not JIT-compiled).
+    parts = F.call_function("try_make_timestamp_ntz", year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(col.between(10000000, 99999999), parts.cast("date"))
 
 
 def truncate_to_date(c: ColumnLike) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 import time
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,19 +132,27 @@ def refresh_warehouse(spark: SparkSession, source_paths: Mapping[str, str], cata
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
 
-def quality_report(w: Warehouse, catalog: Catalog, layer: str = "quality") -> DataFrame:
+def quality_report(w: Warehouse, catalog: Catalog, layer: str = "quality", parallel_checks: int = 4) -> DataFrame:
     """Runs the nineteen standing checks, keeps each check's rows as a table, and summarises them.
 
     ``status`` is 'review' for value profiles, else 'pass' when the check
-    returned no rows and 'fail' otherwise.
+    returned no rows and 'fail' otherwise. The checks are independent, so up
+    to ``parallel_checks`` of them run as concurrent Spark jobs.
     """
     spark = w.spark
     catalog.ensure_namespaces([layer])
-    rows = []
-    for number, (name, check, is_profile) in enumerate(checks.QUALITY_CHECKS, start=1):
+    # Build shared inputs (numbered dimensions) once, before the checks fan out.
+    w.customers, w.products
+
+    def run(item):
+        number, (name, check, is_profile) = item
         found = catalog.full_refresh(check(w), layer, name)
         status = "review" if is_profile else ("pass" if found == 0 else "fail")
-        rows.append((number, name, found, status))
+        return number, name, found, status
+
+    items = list(enumerate(checks.QUALITY_CHECKS, start=1))
+    with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
+        rows = list(pool.map(run, items))
     return spark.createDataFrame(rows, "check_no INT, check_name STRING, result_rows BIGINT, status STRING")
 
 
