@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
 
-    Raises when the session names none: lineage is cut only in a folder every
-    executor can read, never in a machine-local temporary folder.
+    Raises on a cluster when the session names none: lineage is cut only in a
+    folder every executor can read. A local session without one gets its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -19,7 +20,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # A local session runs on one machine, so a folder of its own is shared by every task.
+        conf = tempfile.mkdtemp(prefix="starwright-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
