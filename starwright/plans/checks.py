@@ -19,34 +19,42 @@ EARLIEST_BIRTH_DATE = datetime.date(1924, 1, 1)
 
 
 def check_customer_ids(w: Warehouse) -> DataFrame:
+    """Customer ids that repeat in the cleaned customers, plus the null id; empty on a correct table."""
     return q.check_primary_key(w.silver_customers, ["cust_id"])
 
 
 def check_customer_key_padding(w: Warehouse) -> DataFrame:
+    """Cleaned customers whose customer number has leading or trailing spaces."""
     return q.check_whitespace(w.silver_customers, ["cust_key"]).select("cust_id", "cust_key")
 
 
 def profile_marital_status(w: Warehouse) -> DataFrame:
+    """Distinct marital status labels of the cleaned customers, for review."""
     return q.profile_domain(w.silver_customers, "cust_marital_status")
 
 
 def check_product_ids(w: Warehouse) -> DataFrame:
+    """Product version ids that repeat, plus the null id."""
     return q.check_primary_key(w.silver_products, ["prd_id"])
 
 
 def check_product_name_padding(w: Warehouse) -> DataFrame:
+    """Product versions whose name has leading or trailing spaces."""
     return q.check_whitespace(w.silver_products, ["prd_nm"]).select("prd_id", "prd_nm")
 
 
 def check_product_costs(w: Warehouse) -> DataFrame:
+    """Product versions whose cost is missing or negative (zero passes)."""
     return q.check_non_negative(w.silver_products, "prd_cost").select("prd_id", "prd_cost")
 
 
 def profile_product_lines(w: Warehouse) -> DataFrame:
+    """Distinct product line labels, for review."""
     return q.profile_domain(w.silver_products, "prd_line")
 
 
 def check_product_date_order(w: Warehouse) -> DataFrame:
+    """Product versions that end before they start (versions sharing a start date)."""
     return q.check_date_order(w.silver_products, "prd_start_dt", ["prd_end_dt"])
 
 
@@ -56,42 +64,52 @@ def check_raw_due_dates(w: Warehouse) -> DataFrame:
 
 
 def check_sales_date_order(w: Warehouse) -> DataFrame:
+    """Cleaned order lines ordered after their ship or due date."""
     return q.check_date_order(w.silver_sales, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
 
 
 def check_sales_amounts(w: Warehouse) -> DataFrame:
+    """Distinct amount, quantity and price triples that are inconsistent or not positive, sorted."""
     return q.check_amounts(w.silver_sales, "sls_sales", "sls_quantity", "sls_price")
 
 
 def check_birth_dates(w: Warehouse) -> DataFrame:
+    """Distinct birth dates before 1924 or after the as-of date."""
     return q.check_date_range(w.silver_demographics, "bdate", EARLIEST_BIRTH_DATE, w.as_of)
 
 
 def profile_genders(w: Warehouse) -> DataFrame:
+    """Distinct ERP gender labels, for review."""
     return q.profile_domain(w.silver_demographics, "gen")
 
 
 def profile_countries(w: Warehouse) -> DataFrame:
+    """Distinct country names, sorted, for review."""
     return q.profile_domain(w.silver_locations, "cntry", sort=True)
 
 
 def check_category_padding(w: Warehouse) -> DataFrame:
+    """Category rows with padding in category, subcategory or maintenance."""
     return q.check_whitespace(w.silver_categories, ["cat", "subcat", "maintenance"])
 
 
 def profile_maintenance(w: Warehouse) -> DataFrame:
+    """Distinct maintenance flags, for review."""
     return q.profile_domain(w.silver_categories, "maintenance")
 
 
 def check_dim_customer_keys(w: Warehouse) -> DataFrame:
+    """Customer surrogate keys occurring more than once (never, if numbering is right)."""
     return q.check_unique(w.dim_customers, ["customer_key"])
 
 
 def check_dim_product_keys(w: Warehouse) -> DataFrame:
+    """Product surrogate keys occurring more than once."""
     return q.check_unique(w.dim_products, ["product_key"])
 
 
 def check_fact_orphans(w: Warehouse) -> DataFrame:
+    """Fact rows lacking a customer or product dimension row, with both dimensions' attributes."""
     return q.check_orphans(w.fact_sales, [
         (w.dim_customers, "customer_key", "customer_id", "c_customer_id"),
         (w.dim_products, "product_key", "product_number", "p_product_number"),
@@ -99,18 +117,22 @@ def check_fact_orphans(w: Warehouse) -> DataFrame:
 
 
 def check_dim_customer_ids(w: Warehouse) -> DataFrame:
+    """Customer ids repeated in the dimension: the fan-out that inflates their sales."""
     return q.check_unique(w.dim_customers, ["customer_id"])
 
 
 def check_dim_product_numbers(w: Warehouse) -> DataFrame:
+    """Product numbers repeated in the dimension: the fan-out that doubles their sales."""
     return q.check_unique(w.dim_products, ["product_number"])
 
 
 def check_demographic_ids(w: Warehouse) -> DataFrame:
+    """Customer numbers repeated in the demographics (compared as joins compare them)."""
     return q.check_unique_folded(w.silver_demographics, "cid", "duplicate_count")
 
 
 def check_customer_countries(w: Warehouse) -> DataFrame:
+    """Customers with more than one country in the cleaned locations."""
     return q.check_unique_folded(w.silver_locations, "cid", "countries")
 
 

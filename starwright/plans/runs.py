@@ -20,28 +20,32 @@ from starwright.sources.tables import Catalog
 Run = Callable[[SparkSession, str], DataFrame]
 
 
-def _over_dir(build: Callable[[Warehouse], DataFrame]) -> Run:
+def _over_dir(build: Callable[[Warehouse], DataFrame], name: str | None = None, doc: str | None = None) -> Run:
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         return build(Warehouse.from_dir(spark, source_dir))
 
-    run.__name__ = build.__name__
-    run.__qualname__ = build.__name__
-    run.__doc__ = build.__doc__
+    run.__name__ = run.__qualname__ = name or build.__name__
+    run.__doc__ = doc or build.__doc__
     return run
 
 
+def _table(name: str, doc: str) -> Run:
+    """Entry point returning one of the warehouse's tables (a ``Warehouse`` attribute)."""
+    return _over_dir(lambda w: getattr(w, name), name, doc)
+
+
 # cleaned tables
-silver_customers = _over_dir(lambda w: w.silver_customers)
-silver_products = _over_dir(lambda w: w.silver_products)
-silver_sales = _over_dir(lambda w: w.silver_sales)
-silver_demographics = _over_dir(lambda w: w.silver_demographics)
-silver_locations = _over_dir(lambda w: w.silver_locations)
-silver_categories = _over_dir(lambda w: w.silver_categories)
+silver_customers = _table("silver_customers", "Newest CRM row per customer id, names trimmed, codes decoded.")
+silver_products = _table("silver_products", "Product versions with split keys, decoded lines and rebuilt end dates.")
+silver_sales = _table("silver_sales", "Order lines with parsed dates and repaired amount and price.")
+silver_demographics = _table("silver_demographics", "ERP demographics: prefix stripped, future births cleared.")
+silver_locations = _table("silver_locations", "ERP locations: hyphens removed, countries normalised, pairs distinct.")
+silver_categories = _table("silver_categories", "The category lookup, unchanged.")
 
 # business tables
-dim_customers = _over_dir(lambda w: w.dim_customers)
-dim_products = _over_dir(lambda w: w.dim_products)
-fact_sales = _over_dir(lambda w: w.fact_sales)
+dim_customers = _table("dim_customers", "Customer dimension with ERP attributes and a dense surrogate key.")
+dim_products = _table("dim_products", "Current products with category attributes and a dense surrogate key.")
+fact_sales = _table("fact_sales", "Sales fact: each cleaned line with its surrogate keys, dates and measures.")
 
 # reports
 revenue_by_category_year = _over_dir(reports.revenue_by_category_year)
