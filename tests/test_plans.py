@@ -50,3 +50,26 @@ def test_top_one_per_customer_limited_before_shuffle(spark):
     df = runs.silver_customers(spark, str(data_dir() / "sf0.001"))
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _exchanges(plan: str) -> list[str]:
+    return re.findall(r"Exchange (hashpartitioning\(\S+|SinglePartition|rangepartitioning\(\S+)", plan)
+
+
+def test_shuffle_joins_when_dimensions_are_too_large_to_broadcast(spark, monkeypatch):
+    import starwright.operators.dimensional as dimensional
+    from starwright.plans.warehouse import Warehouse
+
+    monkeypatch.setattr(dimensional, "BROADCAST_MAX_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        w = Warehouse.from_dir(spark, str(data_dir() / "sf0.001"))
+        fact = _exchanges(_plan(w.fact_sales))
+        # Two sort-merge joins: each side shuffled once, on its join key.
+        assert len(fact) == 4, fact
+        customers = _exchanges(_plan(w.customer_rows))
+        # The master side is shuffled once on the folded key and reused by both joins.
+        assert sum("__integrate_key" in e for e in customers) == 1, customers
+        assert "BroadcastHashJoin" not in _plan(w.fact_sales)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
