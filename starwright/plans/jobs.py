@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.operators.rows import latest_per_key
 from starwright.plans import checks, gold
-from starwright.plans.silver import clean_customer_rows, newest_customer_first
+from starwright.plans.silver import clean_customer_rows, newest_customer_first, silver_customers
 from starwright.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from starwright.sources.csv import ParsedSource, read_csv
 from starwright.sources.tables import Catalog, RefreshError
@@ -174,8 +174,6 @@ def merge_customer_extract(catalog: Catalog, extract: DataFrame, layer: str = "s
 def build_cleaned_customers(catalog: Catalog, extract: DataFrame, layer: str = "silver",
                             table: str = "crm_cust_info") -> int:
     """Builds the stored cleaned customer table from a first raw extract."""
-    from starwright.plans.silver import silver_customers
-
     return catalog.full_refresh(silver_customers(extract), layer, table)
 
 

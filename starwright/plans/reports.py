@@ -13,7 +13,8 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.cleanse import whole_years_between
+from starwright.functions.cleanse import fold_key, whole_years_between
+from starwright.operators.surrogate import surrogate_key
 from starwright.plans.warehouse import Warehouse
 
 
@@ -302,8 +303,6 @@ def fact_sales_point_in_time(w: Warehouse) -> DataFrame:
     An equi-join on the folded product key plus a date-range condition; lines
     with no valid version, or no order date, are kept once with nulls.
     """
-    from starwright.functions.cleanse import fold_key
-
     s = w.silver_sales.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
         fold_key("sls_prd_key").alias("__s_key"),
@@ -376,8 +375,6 @@ def number_sales_lines(w: Warehouse) -> DataFrame:
     Numbering range-partitions on the full line, so even a hot order or
     product spreads across buckets.
     """
-    from starwright.operators.surrogate import surrogate_key
-
     s = w.silver_sales
     numbered, _ = surrogate_key(s, [F.col(c).asc_nulls_first() for c in s.columns], "line_key")
     return numbered
