@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,3 +100,75 @@ def validity_ranges(df: DataFrame, keys: Sequence[str], start: Column, tiebreak:
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Renames columns, keeping the rest."""
     return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
+
+
+def hot_keys(df: DataFrame, key: Column, min_share: float, fraction: float | None = None, seed: int = 17,
+             max_keys: int = 1000, sample_rows: int = 200_000) -> tuple[dict, float]:
+    """Estimates join keys (and null) that hold at least ``min_share`` of ``df``'s rows.
+
+    Counts a sample of the key column (distributed; by default about
+    ``sample_rows`` rows), then brings back only the top ``max_keys`` keys by
+    count. Returns ``({key: share}, null_share)``. Keys beyond the top ones
+    are not salted, which changes only how rows are spread, never the result.
+    """
+    if fraction is None:
+        rows = df.count()
+        if rows == 0:
+            return {}, 0.0
+        fraction = min(1.0, sample_rows / rows)
+    sample = df.select(key.alias("__hk")).sample(fraction=fraction, seed=seed)
+    counted = sample.groupBy("__hk").agg(F.count(F.lit(1)).alias("__n"))
+    top = counted.orderBy(F.col("__n").desc()).limit(max_keys).collect()
+    total = sample.count()
+    if total == 0:
+        return {}, 0.0
+    shares = {r["__hk"]: r["__n"] / total for r in top if r["__n"] / total >= min_share}
+    return {k: v for k, v in shares.items() if k is not None}, shares.get(None, 0.0)
+
+
+def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, partitions: int | None = None,
+                     min_share: float | None = None, fraction: float | None = None) -> DataFrame:
+    """Left join on ``fact[fact_key] == dim[dim_key]`` that splits hot keys across tasks.
+
+    Keys (and null) holding a large share of the fact get a salt in ``0..s-1``,
+    with ``s`` proportional to that share of ``partitions`` tasks, taken from a
+    hash of the row; their dimension rows are repeated once per salt. Other
+    keys keep salt 0. Every fact row still meets exactly the dimension rows of
+    its key, so the result equals the plain left join. ``dim_key`` must not
+    be a column of ``fact``.
+    """
+    spark = fact.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    threshold = min_share if min_share is not None else 2.0 / p
+    shares, null_share = hot_keys(fact, F.col(fact_key), threshold, fraction)
+    salts = {k: max(1, math.ceil(share * p)) for k, share in shares.items()}
+    null_salts = max(1, math.ceil(null_share * p))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    fk = F.col(fact_key)
+    if salts:
+        salt_map = F.create_map(*[x for k, s in salts.items() for x in (F.lit(k), F.lit(s))])
+        hot_salt = F.pmod(row_hash, F.element_at(salt_map, fk).cast("long"))
+        salt = F.when(fk.isNull(), F.pmod(row_hash, F.lit(null_salts))).when(fk.isin(*salts), hot_salt).otherwise(0)
+        dk = F.col(dim_key)
+        copies = F.when(dk.isin(*salts), F.sequence(F.lit(0), F.element_at(salt_map, dk) - 1)).otherwise(F.array(F.lit(0)))
+    else:
+        salt = F.when(fk.isNull(), F.pmod(row_hash, F.lit(null_salts))).otherwise(0)
+        copies = F.array(F.lit(0))
+    left = fact.withColumn("__salt_l", salt.cast("int"))
+    right = dim.withColumn("__salt_r", F.explode(copies))
+    cond = (F.col(fact_key) == F.col(dim_key)) & (F.col("__salt_l") == F.col("__salt_r"))
+    return left.join(right, cond, "left").drop("__salt_l", "__salt_r")
+
+
+def dimension_join(fact: DataFrame, dim: DataFrame, rows: int | None, fact_key: str, dim_key: str,
+                   max_bytes: int | None = None) -> DataFrame:
+    """Left-joins a dimension: broadcast when its size is proven small, else a salted shuffle join.
+
+    ``rows`` is the dimension's exact row count when known; otherwise it is
+    counted (cheap for stored tables).
+    """
+    n = dim.count() if rows is None else rows
+    bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    if estimated_bytes(dim, n) <= bound:
+        return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), "left")
+    return salted_left_join(fact, dim, fact_key, dim_key)
