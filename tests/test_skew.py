@@ -41,11 +41,18 @@ def test_salted_join_equals_plain_left_join(spark):
 
 def test_fact_without_broadcast_equals_broadcast_build(spark, monkeypatch):
     source = str(data_dir() / "odd")
-    broadcast_rows = Warehouse.from_dir(spark, source).fact_sales
-    expected = sorted(broadcast_rows.collect(), key=repr)
+    expected = sorted(Warehouse.from_dir(spark, source).fact_sales.collect(), key=repr)
     monkeypatch.setattr(dimensional, "BROADCAST_MAX_BYTES", 0)
-    salted = Warehouse.from_dir(spark, source).fact_sales
-    assert sorted(salted.collect(), key=repr) == expected
+    # 64 tasks: keys above 2/64 of the lines (the best seller, null ids) are salted.
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        w = Warehouse.from_dir(spark, source)
+        line_keys = w.silver_sales.select(F.upper(F.rtrim("sls_prd_key")).alias("k"))
+        assert hot_keys(line_keys, F.col("k"), min_share=2 / 64)[0], "expected a hot product"
+        salted = w.fact_sales
+        assert sorted(salted.collect(), key=repr) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
 def test_best_seller_is_salted_when_products_are_not_broadcast(spark):
