@@ -8,6 +8,7 @@ the previous table whole.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,11 +60,16 @@ class Catalog:
         The count is observed during the write, so the rows are computed once.
         """
         self.ensure_namespaces([layer])
-        staging = self.qualified(layer, f"{table}__staging")
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        obs = Observation(f"rows_{layer}_{table}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet") \
-            .saveAsTable(staging)
+        # A fresh name per write: a staging table left by an interrupted run is never reused.
+        staging = self.qualified(layer, f"{table}__staging_{uuid.uuid4().hex[:12]}")
+        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
+        try:
+            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet") \
+                .saveAsTable(staging)
+        except Exception:
+            # Only this write's own staging table is removed; the target is untouched.
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            raise
         return staging, int(obs.get["rows"])
 
     def swap_in(self, staging: str, layer: str, table: str) -> None:
