@@ -101,7 +101,10 @@ def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEF
     """
     w = Warehouse.from_cleaned(stored_tables(catalog, "silver"), as_of)
     catalog.ensure_namespaces(["gold"])
-    objects = {"dim_customers": w.dim_customers, "dim_products": w.dim_products, "fact_sales": w.fact_sales}
+    # Files of the fact are sorted by order date (a per-task sort, no shuffle), so Parquet
+    # min/max statistics let date-filtered reads skip row groups.
+    fact = w.fact_sales.sortWithinPartitions(F.col("order_date").asc_nulls_first())
+    objects = {"dim_customers": w.dim_customers, "dim_products": w.dim_products, "fact_sales": fact}
     staged = {}
     for name, df in objects.items():
         try:

@@ -73,3 +73,22 @@ def test_shuffle_joins_when_dimensions_are_too_large_to_broadcast(spark, monkeyp
         assert "BroadcastHashJoin" not in _plan(w.fact_sales)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_fact_date_filter_reaches_the_scan(spark, scratch):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from starwright.plans import jobs
+    from starwright.plans.warehouse import read_sources
+    from starwright.sources.tables import Catalog
+
+    cat = Catalog(spark, str(scratch / "wh"), prefix="scan_")
+    jobs.load_silver(spark, read_sources(spark, str(data_dir() / "sf0.001")), cat).collect()
+    jobs.build_gold(spark, cat).collect()
+    fact = cat.scan_table("gold", "fact_sales").filter(F.col("order_date") >= F.lit(datetime.date(2025, 1, 1)))
+    plan = _plan(fact.select("order_number", "sales_amount"))
+    assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert "price" not in schema and "customer_key" not in schema
