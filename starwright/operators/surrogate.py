@@ -1,12 +1,15 @@
 """Dense surrogate keys 1..N in a global order, without a single-partition window.
 
 ``row_number()`` over a window with no partition moves the whole table into
-one task. Here the rows are range-partitioned on the sort order instead, each
-row records its bucket and position inside its sorted bucket, and that staged
-result is checkpointed so the sampled range boundaries are fixed once. A
-per-bucket count (one row per bucket, a bounded table) gives each bucket's
-offset, applied as a literal array indexed by bucket. The cost is one range shuffle, the same as a
-global sort, plus one write of the staged rows to the checkpoint directory.
+one task. Here the rows are range-partitioned on the sort order instead (Spark
+samples the input once to choose the boundaries), each row records its bucket
+and position inside its sorted bucket, and that staged result is checkpointed
+so the boundaries and positions are fixed once. A per-bucket count (one row
+per bucket, a bounded table) gives each bucket's offset, applied as a literal
+array indexed by bucket. The cost is the boundary sample, one range shuffle
+(as for a global sort) and one write of the staged rows to the checkpoint
+directory; a per-row salt as the last sort key lets even a group of identical
+rows spread over several buckets.
 """
 
 from __future__ import annotations
