@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ _SALT = "__sk_salt"
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
-                  num_buckets: int | None = None) -> tuple[DataFrame, int]:
+                  num_buckets: int | None = None, persist_input: bool = True) -> tuple[DataFrame, int]:
     """Numbers all rows 1..N following ``order_by`` and returns ``(numbered, N)``.
 
     ``order_by`` should be a total order for a reproducible numbering; rows tied
@@ -39,6 +40,10 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
     # Rows equal on every sort column are interchangeable; a per-row salt as the
     # last sort key lets the range boundaries split even a huge group of copies.
     salted = df.withColumn(_SALT, F.monotonically_increasing_id())
+    if persist_input:
+        # The boundary sample and the shuffle both read the input; keep it for the
+        # duration of the numbering so it is computed once (lost blocks are recomputed).
+        salted = salted.persist(StorageLevel.MEMORY_AND_DISK)
     order = [*order_by, F.col(_SALT).asc()]
     staged = (
         salted.repartitionByRange(n, *order)
@@ -48,6 +53,8 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
         .withColumn(_POS, F.monotonically_increasing_id())
     )
     staged = checkpoint(staged)
+    if persist_input:
+        salted.unpersist()
     # One row per non-empty bucket: small and bounded by the bucket count.
     counts = {int(r[_BUCKET]): int(r["__sk_count"])
               for r in staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__sk_count")).collect()}
