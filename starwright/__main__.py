@@ -29,6 +29,7 @@ REPORTS = {name: getattr(reports, name) for name in (
     "yearly_category_growth", "order_summary", "sales_by_country_year", "sales_by_product_line_year",
     "new_customers_by_year", "customer_retention_cohort", "sales_by_age_band", "sales_by_gender_marital",
     "shipping_lead_times", "revenue_rollup_country_category", "product_cost_changes", "customer_segments",
+    "product_price_history", "customer_lifetime_value",
 )}
 
 

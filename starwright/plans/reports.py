@@ -378,3 +378,43 @@ def number_sales_lines(w: Warehouse) -> DataFrame:
     s = w.silver_sales
     numbered, _ = surrogate_key(s, [F.col(c).asc_nulls_first() for c in s.columns], "line_key")
     return numbered
+
+
+def product_price_history(w: Warehouse) -> DataFrame:
+    """Unit prices per product number and order month, to set price movements beside cost changes.
+
+    Over fact rows matched to a current product and with an order date: the
+    lines, the lowest, highest and mean unit price (nulls skipped), and the
+    mean price weighted by quantity.
+    """
+    rows = w.star.filter(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
+    return rows.groupBy("product_number", _month("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("avg_price"),
+        (F.sum(F.col("price") * F.col("quantity"))
+         / F.nullif(F.sum(F.when(F.col("price").isNotNull(), F.col("quantity"))), F.lit(0))).alias("weighted_price"),
+    )
+
+
+def customer_lifetime_value(w: Warehouse) -> DataFrame:
+    """Value of each first-order cohort: customers, revenue, revenue per customer and order value.
+
+    Customers are grouped by the year of their earliest dated order; their
+    revenue and orders count over all their dated fact rows.
+    """
+    rows = w.star.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per_customer = rows.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_date"),
+        _sum_or_zero("sales_amount").alias("revenue"),
+        F.countDistinct("order_number").alias("orders"),
+    )
+    out = per_customer.groupBy(_year("first_date").alias("cohort_year")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        F.sum("orders").cast("bigint").alias("orders"),
+    )
+    return out.select("cohort_year", "customers", "revenue",
+                      (F.col("revenue") / F.col("customers")).alias("revenue_per_customer"),
+                      (F.col("revenue") / F.col("orders")).alias("avg_order_value"))

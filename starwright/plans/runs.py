@@ -75,6 +75,8 @@ customers_without_orders = _over_dir(reports.customers_without_orders)
 fact_sales_point_in_time = _over_dir(reports.fact_sales_point_in_time)
 customer_segments = _over_dir(reports.customer_segments)
 number_sales_lines = _over_dir(reports.number_sales_lines)
+product_price_history = _over_dir(reports.product_price_history)
+customer_lifetime_value = _over_dir(reports.customer_lifetime_value)
 
 # checks and profiles
 check_customer_ids = _over_dir(checks.check_customer_ids)
