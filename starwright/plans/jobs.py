@@ -105,12 +105,20 @@ def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEF
     # min/max statistics let date-filtered reads skip row groups.
     fact = w.fact_sales.sortWithinPartitions(F.col("order_date").asc_nulls_first())
     objects = {"dim_customers": w.dim_customers, "dim_products": w.dim_products, "fact_sales": fact}
-    staged = {}
-    for name, df in objects.items():
+    # The three writes are independent (the fact reads the already numbered dimensions),
+    # so they run as concurrent jobs; the swap happens only once all of them succeeded.
+    with ThreadPoolExecutor(max_workers=len(objects)) as pool:
+        futures = {name: pool.submit(catalog.write_staging, df, "gold", name) for name, df in objects.items()}
+    staged, failed = {}, None
+    for name, future in futures.items():
         try:
-            staged[name] = catalog.write_staging(df, "gold", name)
+            staged[name] = future.result()
         except Exception as exc:
-            raise RefreshError("gold", name, exc) from exc
+            failed = failed or RefreshError("gold", name, exc)
+    if failed is not None:
+        for staging, _ in staged.values():
+            spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise failed
     for name, (staging, _) in staged.items():
         catalog.swap_in(staging, "gold", name)
     report = [(name, rows) for name, (_, rows) in staged.items()]

@@ -156,3 +156,25 @@ def test_reports_over_stored_layers_match_a_fresh_build(spark, scratch):
     assert summary["check_fact_orphans"] == fresh.star.filter(
         F.col("product_key").isNull() | F.col("customer_key").isNull()).count()
     assert summary["check_dim_product_keys"] == 0
+
+
+def test_failed_gold_build_keeps_all_published_tables(spark, scratch):
+    raw = read_sources(spark, str(data_dir() / "sf0.001"))
+    cat = _catalog(spark, scratch, "gfail_")
+    jobs.load_silver(spark, raw, cat).collect()
+    before = {r["object_name"]: r["row_count"] for r in jobs.build_gold(spark, cat).collect()}
+    # Replace the cleaned order lines with a view whose rows fail when read.
+    sales = cat.qualified("silver", "crm_sales_details")
+    spark.sql(f"DROP TABLE {sales}")
+    columns = ["CAST(raise_error('unreadable') AS STRING) AS sls_ord_num"] + [
+        f"CAST(NULL AS {t}) AS {c}" for c, t in (
+            ("sls_prd_key", "STRING"), ("sls_cust_id", "BIGINT"), ("sls_order_dt", "DATE"), ("sls_ship_dt", "DATE"),
+            ("sls_due_dt", "DATE"), ("sls_sales", "BIGINT"), ("sls_quantity", "BIGINT"), ("sls_price", "BIGINT"))]
+    spark.sql(f"CREATE VIEW {sales} AS SELECT {', '.join(columns)}")
+    with pytest.raises(RefreshError) as err:
+        jobs.build_gold(spark, cat).collect()
+    assert err.value.layer == "gold" and err.value.table == "fact_sales"
+    for name, rows in before.items():
+        assert cat.scan_table("gold", name).count() == rows
+    leftovers = [t.name for t in spark.catalog.listTables(cat.namespace("gold")) if "__staging" in t.name]
+    assert leftovers == []
