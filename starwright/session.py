@@ -1,4 +1,4 @@
-"""Session helpers: reliable checkpoints in the cluster's shared checkpoint folder."""
+"""Session helpers: reliable checkpoints and staged tables in the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -43,3 +43,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under the shared checkpoint folder, for tables a job stores."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+class Staged:
+    """A DataFrame written once as Parquet under the shared checkpoint folder and read back.
+
+    Cuts lineage like a checkpoint, but later reads fetch only the columns they
+    use. The files go when ``remove`` is called, at the latest when the
+    application's JVM ends.
+    """
+
+    def __init__(self, df: DataFrame, label: str) -> None:
+        self._spark = df.sparkSession
+        self.path = scratch_path(self._spark, label)
+        fs, path = self._location()
+        fs.deleteOnExit(path)
+        df.write.parquet(self.path)
+        self.df = self._spark.read.schema(df.schema).parquet(self.path)
+
+    def _location(self):
+        jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm_path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()), jvm_path
+
+    def remove(self) -> None:
+        """Deletes the staged files; call it once nothing reads ``df`` any more."""
+        fs, path = self._location()
+        fs.delete(path, True)
