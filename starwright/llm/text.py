@@ -110,7 +110,7 @@ def hash_sequences(hashes: np.ndarray, words: Words, length: int, salt: int = 0)
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    factor = _BASE * np.uint64(2 * salt + 1)
+    factor = np.uint64(int(_BASE) * (2 * salt + 1) & ((1 << 64) - 1))
     out = hashes[:n].copy()
     for i in range(1, length):
         out *= factor
