@@ -70,6 +70,19 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.sqrt(matrix.sum(axis=1, keepdims=True)), 1)
 
 
+def _classify(texts: pa.Array, model: LanguageModel, presence: Presence) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each text's language, or the number of languages if unknown; and a score from 0 to 1."""
+    lettered = np.array([bool(t) and (t.isalpha() or any(map(str.isalpha, t))) for t in texts.to_pylist()], dtype=bool)
+    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    if model.languages:
+        raw = 6 * (_unit(presence.matrix(texts)) @ model.weights)
+        share = np.exp(raw - raw.max(axis=1, keepdims=True))
+        share /= share.sum(axis=1, keepdims=True)
+        best[lettered] = share.argmax(axis=1)[lettered]
+        score[lettered] = share.max(axis=1)[lettered]
+    return best, score
+
+
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text, one row per row of ``docs``.
 
@@ -80,15 +93,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         presence = Presence(model.slots, NGRAM_SIZES)
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in chunks(batches):
-            texts = batch.column("text")
-            lettered = np.array([bool(t) and (t.isalpha() or any(map(str.isalpha, t))) for t in texts.to_pylist()])
-            best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-            if model.languages:
-                raw = 6 * (_unit(presence.matrix(texts)) @ model.weights)
-                share = np.exp(raw - raw.max(axis=1, keepdims=True))
-                share /= share.sum(axis=1, keepdims=True)
-                best[lettered] = share.argmax(axis=1)[lettered]
-                score[lettered] = share.max(axis=1)[lettered]
+            best, score = _classify(batch.column("text"), model, presence)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[best], pa.string()),
                                               pa.array(score, pa.float64())], names=["doc_id", "lang_pred", "score"])
 
@@ -96,6 +101,18 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
+def keep_known(docs: DataFrame, model: LanguageModel, least_score: float = 0.35) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose language the model can tell with at least ``least_score``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        presence = Presence(model.slots, NGRAM_SIZES)
+        for batch in chunks(batches):
+            best, score = _classify(batch.column("text"), model, presence)
+            yield batch.filter(pa.array((best < len(model.languages)) & (score >= least_score)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """One document in five, by a hash of its id, is never learned from."""
     return remainder(doc_id, 5) == 0
