@@ -1,8 +1,8 @@
 """Exact Jaccard join of documents on word n-grams, by T-occurrence search.
 
 Two documents whose n-gram sets are alike enough share at least T of them. As in
-DivideSkip, a document's inverted lists are divided: up to T - 1 long lists are set
-aside, and any partner must then turn up in the short ones. The short lists are merged
+DivideSkip, a document's inverted lists are divided: the T - k longest are set aside,
+and any partner must then turn up in at least k of the short ones. The short lists are merged
 (here by joins on the n-gram) to find candidates; the long ones are only probed, by
 binary search, for the overlap that a candidate still lacks.
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.bitmaps import mark, marked
@@ -30,8 +30,10 @@ NGRAM = 4
 LEAST_PERCENT = 85
 _COUNTERS = 1 << 20
 _COUNTER_PARTS = 256
+#: How many of a document's short lists a partner must turn up in; fewer only where the sets are smaller.
+OCCURRENCES = 4
 #: All remaining pairs are compared at once when they are at most this many times the rows of the short lists.
-_FEW_PAIRS = 2
+_FEW_PAIRS = 10
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,14 +98,17 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _short_lists(batch: pa.RecordBatch, size: int, percent: int, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """N-gram, node and set size for each document's short lists: all but the T - 1 longest."""
+    """N-gram, node, set size and place (shortest list first) for each document's short lists.
+
+    These are all but the T - ``OCCURRENCES`` longest, T being the least overlap with any partner.
+    """
     row, grams, bounds = ngram_sets(batch.column("text"), size)
     count, node = _nodes(grams, bounds)
-    short = count - (percent * count + 99) // 100 + 1
+    short = count - np.maximum((percent * count + 99) // 100 - OCCURRENCES, 0)
     order = np.lexsort((lengths[_slot(grams)], row))  # ties stay in the order of the hashes
     place = np.arange(len(row)) - bounds[row]
     pick = order[place < short[row]]
-    return grams[pick], node[row[pick]], count[row[pick]]
+    return grams[pick], node[row[pick]], count[row[pick]], place[place < short[row]]
 
 
 def _overlaps(percent: int):
@@ -122,6 +127,29 @@ def _overlaps(percent: int):
     return run
 
 
+def _reach(size: Column, other: Column, percent: int) -> Column:
+    """How many of a set's short lists hold ``OCCURRENCES`` common n-grams, if it links with a set of the other size."""
+    return size - F.ceil(percent * (size + other) / (100 + percent)) + OCCURRENCES
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``grams``, its sorted n-gram hashes, of every node in ``pairs``."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = mark(nodes)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            _, grams, bounds = ngram_sets(batch.column("text"), size)
+            count, node = _nodes(grams, bounds)
+            pick = np.flatnonzero(marked(wanted, node) & (count > 0))
+            _, first = np.unique(node[pick], return_index=True)
+            pick = pick[first]
+            yield pa.RecordBatch.from_arrays([pa.array(node[pick].view(np.int64)), pa.array([grams[bounds[i] : bounds[i + 1]].tobytes() for i in pick], pa.binary())],
+                                             names=["node", "grams"])
+
+    return docs.select("text").mapInArrow(sets, "node long, grams binary").groupBy("node").agg(F.first("grams").alias("grams"))
+
+
 def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id`` and ``component_id`` of all nodes (set hashes) that link with another."""
     lengths = _list_lengths(docs, size)
@@ -129,45 +157,34 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def short(shared: np.ndarray | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches):
-                grams, node, count = _short_lists(batch, size, percent, lengths)
+                found = _short_lists(batch, size, percent, lengths)
                 if shared is not None:
-                    pick = marked(shared, grams)
-                    grams, node, count = grams[pick], node[pick], count[pick]
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(node.view(np.int64)), pa.array(count, pa.int32())],
-                                                 names=["gram", "node", "size"])
+                    pick = marked(shared, found[0])
+                    found = tuple(column[pick] for column in found)
+                grams, node, count, place = found
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(node.view(np.int64)), pa.array(count, pa.int32()),
+                                                  pa.array(place, pa.int32())], names=["gram", "node", "size", "place"])
 
         return run
 
-    schema = "gram long, node long, size int"
+    schema = "gram long, node long, size int, place int"
     found = docs.select("text").mapInArrow(short(None), schema).groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = mark(found.where("low < high").select("gram"))
     listed = docs.select("text").mapInArrow(short(shared), schema).distinct()
     several = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     lists = Staged(listed.join(several, "gram"), "lists").df
-    wanted = mark(lists.select("node").distinct())
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            _, grams, bounds = ngram_sets(batch.column("text"), size)
-            count, node = _nodes(grams, bounds)
-            pick = np.flatnonzero(marked(wanted, node) & (count > 0))
-            _, first = np.unique(node[pick], return_index=True)
-            pick = pick[first]
-            yield pa.RecordBatch.from_arrays([pa.array(node[pick].view(np.int64)), pa.array([grams[bounds[i] : bounds[i + 1]].tobytes() for i in pick], pa.binary())],
-                                             names=["node", "grams"])
-
-    held = docs.select("text").mapInArrow(sets, "node long, grams binary").join(lists.select("node").distinct(), "node", "left_semi")
-    held = Staged(held.dropDuplicates(["node"]), "sets").df
     links, groups, hubs = None, None, 1
     longest = lists.agg(F.max("members")).first()[0] or 0
     while True:
         named = lists if groups is None else lists.join(groups.withColumnRenamed("doc_id", "node"), "node", "left")
         named = named.withColumn("group", F.coalesce("component_id", "node") if groups is not None else F.col("node"))
-        inside = named.groupBy("gram", "group").agg(F.count(F.lit(1)).alias("n"))
-        apart = inside.groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        open_lists = apart.where("all * all > within")
-        pairs_left, rows = open_lists.agg(F.sum(F.expr("(all * all - within) / 2")), F.sum("all")).first()
-        if not pairs_left:
+        early = F.col("place") < _reach(F.col("size"), F.col("size"), percent)
+        inside = named.groupBy("gram", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(early.cast("long")).alias("early"))
+        apart = inside.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups"), F.sum("early").alias("early"),
+                                           F.sum(F.col("early") * F.col("early")).alias("within"))
+        open_lists = apart.where("groups > 1")
+        pairs_left, rows = open_lists.agg(F.sum(F.expr("(early * early - within) / 2")), F.sum("all")).first()
+        if not rows:
             break
         last = hubs >= longest or pairs_left <= _FEW_PAIRS * rows
         members = named.join(open_lists.select("gram"), "gram")
@@ -175,10 +192,16 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         first = members if last else members.where(chance < hubs * (1 << 30))
         a, b = first.alias("a"), members.alias("b")
         fits = ((F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group"))
-                & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")))
+                & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+                & (F.col("a.place") < _reach(F.col("a.size"), F.col("b.size"), percent))
+                & (F.col("b.place") < _reach(F.col("b.size"), F.col("a.size"), percent)))
         if last:
             fits &= F.col("a.node") < F.col("b.node")
-        pairs = a.join(b, fits).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        met = a.join(b, fits).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
+                                     F.least("a.size", "b.size").alias("smaller"))
+        pairs = Staged(met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"), F.first("smaller").alias("smaller"))
+                       .where(F.col("lists") >= F.least(F.lit(OCCURRENCES), F.ceil(F.col("smaller") * percent / 100))).select("a", "b"), "pairs").df
+        held = _sets_of(docs, pairs, size)
         checked = (pairs.join(held.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
                    .join(held.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a").select("a", "b", "grams_a", "grams_b"))
         new = Staged(checked.mapInArrow(_overlaps(percent), "a long, b long"), "links").df
@@ -186,7 +209,7 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         groups = Staged(components(links), "groups").df
         if last:
             break
-        hubs *= 8
+        hubs *= 32
     return groups if groups is not None else lists.sparkSession.createDataFrame([], "doc_id long, component_id long")
 
 
