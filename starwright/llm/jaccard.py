@@ -31,9 +31,9 @@ LEAST_PERCENT = 85
 _COUNTERS = 1 << 20
 _COUNTER_PARTS = 256
 #: How many of a document's short lists a partner must turn up in; fewer only where the sets are smaller.
-OCCURRENCES = 4
+OCCURRENCES = 8
 #: All remaining pairs are compared at once when they are at most this many times the rows of the short lists.
-_FEW_PAIRS = 10
+_FEW_PAIRS = 4
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
