@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 27
@@ -37,3 +37,13 @@ def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned hash is in the map."""
     bit = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
     return (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+
+
+def is_marked(bitmap: np.ndarray, hashes: Column) -> Column:
+    """``marked`` as a column over 64-bit hashes that aren't null."""
+
+    @F.pandas_udf("boolean")
+    def look_up(values: pd.Series) -> pd.Series:
+        return pd.Series(marked(bitmap, values.to_numpy(np.int64).view(np.uint64)))
+
+    return look_up(hashes)

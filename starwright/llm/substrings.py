@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.bitmaps import mark, marked
+from starwright.llm.bitmaps import is_marked, mark, marked
 from starwright.llm.text import Words, buffer_of, chunks, find_words, hash_sequences, hash_words
 from starwright.session import Staged
 
@@ -99,7 +99,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                    .groupBy("path").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("edges").alias("edges")), "paths").df
     edges = paths.select("path", "first_doc", F.posexplode("edges").alias("place", "edge"))
     earliest = edges.groupBy("edge").agg(F.min("first_doc").alias("low"), F.max("first_doc").alias("high")).where("low < high")
-    later = edges.join(earliest, "edge").where("low < first_doc")
+    earliest = Staged(earliest.select("edge", "low"), "edges").df
+    later = edges.where(is_marked(mark(earliest.select("edge")), F.col("edge"))).join(earliest, "edge").where("low < first_doc")
     marks = later.groupBy("path").agg(F.bit_or(F.element_at(F.array(*[F.lit(1 << i) for i in range(PATH_EDGES)]), F.col("place") + 1)).alias("marks"))
     known = paths.select("path", "first_doc", "last_doc").join(marks, "path", "left").where("first_doc < last_doc OR marks IS NOT NULL")
     found = named.mapInArrow(_path_rows(shared, False), "path long, doc_id long, word long").join(known, "path")
@@ -146,8 +147,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id don't count as smaller than each other. Other columns are ignored.
     """
     marks = find_repeats(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("word", "path", "edges"))).alias("marks"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id", "left")
-    return texts.mapInArrow(_keep_rest, "doc_id long, n_words long, n_removed long, kept string")
+    marks = Staged(marks, "marks").df
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("key"))
+    texts = texts.withColumn("told", is_marked(mark(marks.select(F.xxhash64("doc_id").alias("key"))), F.col("key")))
+    # Only texts that may lose words travel to their marks.
+    told = texts.where("told").select("doc_id", "text").join(marks, "doc_id", "left")
+    untold = texts.where("NOT told").select("doc_id", "text", F.lit(None).cast(marks.schema["marks"].dataType).alias("marks"))
+    return told.unionByName(untold).mapInArrow(_keep_rest, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
