@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from starwright.session import Staged, scratch_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies in RocksDB, and each partition's local copy is closed as soon as its changes are in shared storage.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -35,16 +38,18 @@ def sha256(text: Column) -> Column:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession):
-    """Streams started inside keep their state in RocksDB; the session's own setting returns afterwards."""
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    """Streams started inside keep their state on disk; the session's own settings return afterwards."""
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def update_index(arrivals: DataFrame, state: str) -> DataFrame:
