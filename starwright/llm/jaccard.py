@@ -172,7 +172,8 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     shared = mark(found.where("low < high").select("gram"))
     listed = docs.select("text").mapInArrow(short(shared), schema).distinct()
     several = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    lists = Staged(listed.join(several, "gram"), "lists").df
+    made = [Staged(listed.join(several, "gram"), "lists")]
+    lists = made[0].df
     links, groups, hubs = None, None, 1
     longest = lists.agg(F.max("members")).first()[0] or 0
     while True:
@@ -199,18 +200,21 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             fits &= F.col("a.node") < F.col("b.node")
         met = a.join(b, fits).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
                                      F.least("a.size", "b.size").alias("smaller"))
-        pairs = Staged(met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"), F.first("smaller").alias("smaller"))
-                       .where(F.col("lists") >= F.least(F.lit(OCCURRENCES), F.ceil(F.col("smaller") * percent / 100))).select("a", "b"), "pairs").df
+        made.append(Staged(met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"), F.first("smaller").alias("smaller"))
+                       .where(F.col("lists") >= F.least(F.lit(OCCURRENCES), F.ceil(F.col("smaller") * percent / 100))).select("a", "b"), "pairs"))
+        pairs = made[-1].df
         held = _sets_of(docs, pairs, size)
         checked = (pairs.join(held.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
                    .join(held.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a").select("a", "b", "grams_a", "grams_b"))
-        new = Staged(checked.mapInArrow(_overlaps(percent), "a long, b long"), "links").df
-        links = new if links is None else links.unionByName(new)
+        made.append(Staged(checked.mapInArrow(_overlaps(percent), "a long, b long"), "links"))
+        links = made[-1].df if links is None else links.unionByName(made[-1].df)
         groups = Staged(components(links), "groups").df
         if last:
             break
-        hubs *= 32
-    return groups if groups is not None else lists.sparkSession.createDataFrame([], "doc_id long, component_id long")
+        hubs *= 8
+    for staged in made:  # the groups are stored by now
+        staged.remove()
+    return groups if groups is not None else docs.sparkSession.createDataFrame([], "doc_id long, component_id long")
 
 
 def join_similar(docs: DataFrame, size: int = NGRAM, percent: int = LEAST_PERCENT) -> DataFrame:
