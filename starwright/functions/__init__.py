@@ -1,41 +1 @@
 """Column-level cleansing functions, built from Spark's native expressions."""
-
-from starwright.functions.cleanse import (
-    capitalize,
-    decode_codes,
-    derive_price,
-    fold_key,
-    int_to_date,
-    normalize_values,
-    null_future_dates,
-    prefer_source,
-    remove_separator,
-    repair_amount,
-    split_key_category,
-    split_key_rest,
-    strip_prefix,
-    trim_columns,
-    trim_spaces,
-    truncate_to_date,
-    whole_years_between,
-)
-
-__all__ = [
-    "capitalize",
-    "decode_codes",
-    "derive_price",
-    "fold_key",
-    "int_to_date",
-    "normalize_values",
-    "null_future_dates",
-    "prefer_source",
-    "remove_separator",
-    "repair_amount",
-    "split_key_category",
-    "split_key_rest",
-    "strip_prefix",
-    "trim_columns",
-    "trim_spaces",
-    "truncate_to_date",
-    "whole_years_between",
-]

@@ -103,8 +103,14 @@ def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEF
     catalog.ensure_namespaces(["gold"])
     # Files of the fact are sorted by order date (a per-task sort, no shuffle), so Parquet
     # min/max statistics let date-filtered reads skip row groups.
-    fact = w.fact_sales.sortWithinPartitions(F.col("order_date").asc_nulls_first())
-    objects = {"dim_customers": w.dim_customers, "dim_products": w.dim_products, "fact_sales": fact}
+    plans = {"dim_customers": lambda: w.dim_customers, "dim_products": lambda: w.dim_products,
+             "fact_sales": lambda: w.fact_sales.sortWithinPartitions(F.col("order_date").asc_nulls_first())}
+    objects = {}
+    for name, plan in plans.items():  # numbering the dimensions runs jobs already
+        try:
+            objects[name] = plan()
+        except Exception as exc:
+            raise RefreshError("gold", name, exc) from exc
     # The three writes are independent (the fact reads the already numbered dimensions),
     # so they run as concurrent jobs; the swap happens only once all of them succeeded.
     with ThreadPoolExecutor(max_workers=len(objects)) as pool:
@@ -119,8 +125,7 @@ def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEF
         for staging, _ in staged.values():
             spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise failed
-    for name, (staging, _) in staged.items():
-        catalog.swap_in(staging, "gold", name)
+    catalog.swap_in({name: staging for name, (staging, _) in staged.items()}, "gold")
     report = [(name, rows) for name, (_, rows) in staged.items()]
     return spark.createDataFrame(report, "object_name STRING, row_count BIGINT")
 

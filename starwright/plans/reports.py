@@ -316,6 +316,14 @@ def fact_sales_point_in_time(w: Warehouse) -> DataFrame:
                                           "sales_amount", "quantity")
 
 
+def _own_lines(w: Warehouse) -> DataFrame:
+    """Cleaned order lines of known customers, each once, however many ERP rows its customer has."""
+    known = w.silver_customers.select(F.col("cust_id").alias("customer_id")).distinct()
+    lines = w.silver_sales.select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_ord_num").alias("order_number"),
+                                  F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"))
+    return lines.where("customer_id IS NOT NULL").join(known, "customer_id")
+
+
 def customer_segments(w: Warehouse, as_of: datetime.date | None = None) -> DataFrame:
     """Recency-frequency-monetary segments of every customer in the dimension.
 
@@ -324,9 +332,11 @@ def customer_segments(w: Warehouse, as_of: datetime.date | None = None) -> DataF
     row (approximate percentiles), applied as literals. Customers without
     orders form their own segment.
     """
-    summary = customer_sales_summary(w)
-    if as_of is not None:
-        summary = summary.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int"))
+    per_order = _own_lines(w).groupBy("customer_id", "order_number").agg(
+        _sum_or_zero("sales_amount").alias("amount"), F.max("order_date").alias("order_date"))
+    summary = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("revenue"),
+        F.datediff(F.lit(as_of or w.as_of), F.max("order_date")).cast("int").alias("recency_days"))
     active = summary.filter(F.col("order_count") > 0)
     t = active.agg(
         F.percentile_approx("recency_days", [1 / 3, 2 / 3], 10000).alias("r"),
@@ -383,12 +393,15 @@ def number_sales_lines(w: Warehouse) -> DataFrame:
 def product_price_history(w: Warehouse) -> DataFrame:
     """Unit prices per product number and order month, to set price movements beside cost changes.
 
-    Over fact rows matched to a current product and with an order date: the
+    Over cleaned lines of a current product and with an order date, each counted once: the
     lines, the lowest, highest and mean unit price (nulls skipped), and the
     mean price weighted by quantity.
     """
-    rows = w.star.filter(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
-    return rows.groupBy("product_number", _month("order_date").alias("order_month")).agg(
+    current = w.dim_products.groupBy(fold_key("product_number").alias("key")).agg(F.min("product_number").alias("product_number"))
+    lines = w.silver_sales.where("sls_order_dt IS NOT NULL").select(
+        fold_key("sls_prd_key").alias("key"), F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_price").alias("price"), F.col("sls_quantity").alias("quantity"))
+    return lines.join(current, "key").groupBy("product_number", _month("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
@@ -402,9 +415,9 @@ def customer_lifetime_value(w: Warehouse) -> DataFrame:
     """Value of each first-order cohort: customers, revenue, revenue per customer and order value.
 
     Customers are grouped by the year of their earliest dated order; their
-    revenue and orders count over all their dated fact rows.
+    revenue and orders count over all their dated order lines, each once.
     """
-    rows = w.star.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    rows = _own_lines(w).where("order_date IS NOT NULL")
     per_customer = rows.groupBy("customer_id").agg(
         F.min("order_date").alias("first_date"),
         _sum_or_zero("sales_amount").alias("revenue"),

@@ -72,20 +72,45 @@ class Catalog:
             raise
         return staging, int(obs.get["rows"])
 
-    def swap_in(self, staging: str, layer: str, table: str) -> None:
-        """Replaces ``table`` with a written staging table (drop, then rename)."""
-        target = self.qualified(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    def swap_in(self, staged: dict[str, str], layer: str) -> None:
+        """Replaces each named table with its written staging table: all of them, or none.
+
+        Previous tables are set aside under another name and dropped only once every
+        new one is in place. If a rename fails, they return and the staging tables go.
+        """
+        aside: dict[str, str] = {}
+        placed: list[str] = []
+        try:
+            for table in staged:
+                if self.exists(layer, table):
+                    previous = self.qualified(layer, f"{table}__previous_{uuid.uuid4().hex[:12]}")
+                    self._rename(self.qualified(layer, table), previous)
+                    aside[table] = previous
+            for table, staging in staged.items():
+                self._rename(staging, self.qualified(layer, table))
+                placed.append(table)
+        except Exception as exc:
+            for name in [*(self.qualified(layer, t) for t in placed), *(s for t, s in staged.items() if t not in placed)]:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            for done, previous in aside.items():
+                self._rename(previous, self.qualified(layer, done))
+            raise RefreshError(layer, table, exc) from exc
+        for previous in aside.values():
+            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> int:
         """Replaces a table whole with ``df``'s rows and returns the number written.
 
-        The previous table is kept if the write fails (assumes one writer).
+        The previous table is kept if the write or the swap fails (assumes one writer).
         """
         try:
             staging, rows = self.write_staging(df, layer, table)
-            self.swap_in(staging, layer, table)
+            self.swap_in({table: staging}, layer)
+        except RefreshError:
+            raise
         except Exception as exc:
             raise RefreshError(layer, table, exc) from exc
         return rows
