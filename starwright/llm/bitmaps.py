@@ -7,6 +7,8 @@ pass on more rows, and the joins behind them still decide.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,21 @@ _PARTS = 64
 _PART_SIZE = (1 << BITS) // _PARTS
 
 
-def mark(hashes: DataFrame) -> np.ndarray:
+class Bitmap:
+    """The marks of one map; on its way to the tasks it is compressed, as most maps are nearly empty."""
+
+    def __init__(self, marks: np.ndarray) -> None:
+        self.marks = marks
+
+    def __reduce__(self):
+        return _unpack, (zlib.compress(self.marks.tobytes(), 1),)
+
+
+def _unpack(packed: bytes) -> Bitmap:
+    return Bitmap(np.frombuffer(zlib.decompress(packed), np.uint8))
+
+
+def mark(hashes: DataFrame) -> Bitmap:
     """The bit map of the 64-bit hashes in the only column of ``hashes``."""
     bits = hashes.select(F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - BITS).alias("bit")).distinct()
 
@@ -30,16 +46,16 @@ def mark(hashes: DataFrame) -> np.ndarray:
     packed = bits.groupBy(F.floor(F.col("bit") / _PART_SIZE).alias("group")).applyInPandas(pack, "part int, marks binary")
     for part in packed.collect():  # _PARTS rows at most
         out[part["part"]] = np.frombuffer(part["marks"], np.uint8)
-    return out.ravel()
+    return Bitmap(out.ravel())
 
 
-def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def marked(bitmap: Bitmap, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned hash is in the map."""
     bit = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-    return (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+    return (bitmap.marks[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
 
-def is_marked(bitmap: np.ndarray, hashes: Column) -> Column:
+def is_marked(bitmap: Bitmap, hashes: Column) -> Column:
     """``marked`` as a column over 64-bit hashes that aren't null."""
 
     @F.pandas_udf("boolean")

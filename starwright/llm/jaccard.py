@@ -7,14 +7,17 @@ and any partner must then turn up in at least k of the short ones. The short lis
 binary search, for the overlap that a candidate still lacks.
 
 Documents with equal sets are one node. Nodes that are known to be connected need no
-further comparison, so each list is first compared with a few of its own members, and
-only nodes that remain apart meet all others. A large group of near copies thus costs
-about one comparison per member, while no link between groups is lost.
+further comparison. So each node first meets one other that shares one of its smallest
+n-gram hashes, which near copies mostly do. Lists that still hold several groups are then
+compared with a few of their own members, and only nodes that remain apart meet all
+others. A large group of near copies thus costs a few comparisons per member, while no
+link between groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ _COUNTER_PARTS = 256
 OCCURRENCES = 8
 #: All remaining pairs are compared at once when they are at most this many times the rows of the short lists.
 _FEW_PAIRS = 4
+#: How many of its smallest n-gram hashes a node looks for its first partners by.
+_SKETCH = 3
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,18 +102,28 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     return out.ravel()
 
 
-def _short_lists(batch: pa.RecordBatch, size: int, percent: int, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """N-gram, node, set size and place (shortest list first) for each document's short lists.
+class _ShortLists(NamedTuple):
+    """The short lists of a batch: row, n-gram and place (shortest list first); node, size and smallest n-grams of each row."""
 
-    These are all but the T - ``OCCURRENCES`` longest, T being the least overlap with any partner.
-    """
+    row: np.ndarray
+    grams: np.ndarray
+    place: np.ndarray
+    node: np.ndarray
+    size: np.ndarray
+    sketch: np.ndarray
+
+
+def _short_lists(batch: pa.RecordBatch, size: int, percent: int, lengths: np.ndarray) -> _ShortLists:
+    """All but the T - ``OCCURRENCES`` longest lists of each document, T being the least overlap with any partner."""
     row, grams, bounds = ngram_sets(batch.column("text"), size)
     count, node = _nodes(grams, bounds)
     short = count - np.maximum((percent * count + 99) // 100 - OCCURRENCES, 0)
     order = np.lexsort((lengths[_slot(grams)], row))  # ties stay in the order of the hashes
     place = np.arange(len(row)) - bounds[row]
-    pick = order[place < short[row]]
-    return grams[pick], node[row[pick]], count[row[pick]], place[place < short[row]]
+    keep = place < short[row]
+    smallest = np.minimum(bounds[:-1, None] + np.arange(_SKETCH), np.maximum(bounds[1:, None] - 1, 0))
+    sketch = grams[smallest] if len(grams) else np.zeros((len(count), _SKETCH), np.uint64)
+    return _ShortLists(row[keep], grams[order[keep]], place[keep], node, count, sketch)
 
 
 def _overlaps(percent: int):
@@ -150,71 +165,94 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "node long, grams binary").groupBy("node").agg(F.first("grams").alias("grams"))
 
 
-def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id`` and ``component_id`` of all nodes (set hashes) that link with another."""
+def _nodes_with_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node``, ``size``, ``sketch`` and ``lists`` (n-gram and place) of every node that shares a short list with another."""
     lengths = _list_lengths(docs, size)
 
-    def short(shared: np.ndarray | None):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chunks(batches):
-                found = _short_lists(batch, size, percent, lengths)
-                if shared is not None:
-                    pick = marked(shared, found[0])
-                    found = tuple(column[pick] for column in found)
-                grams, node, count, place = found
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(node.view(np.int64)), pa.array(count, pa.int32()),
-                                                  pa.array(place, pa.int32())], names=["gram", "node", "size", "place"])
-
-        return run
-
-    schema = "gram long, node long, size int, place int"
-    found = docs.select("text").mapInArrow(short(None), schema).groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = mark(found.where("low < high").select("gram"))
-    listed = docs.select("text").mapInArrow(short(shared), schema).distinct()
-    several = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    made = [Staged(listed.join(several, "gram"), "lists")]
-    lists = made[0].df
-    links, groups, hubs = None, None, 1
-    longest = lists.agg(F.max("members")).first()[0] or 0
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            found = _short_lists(batch, size, percent, lengths)
+            yield pa.RecordBatch.from_arrays([pa.array(found.grams.view(np.int64)), pa.array(found.node[found.row].view(np.int64))], names=["gram", "node"])
+
+    ends = docs.select("text").mapInArrow(members, "gram long, node long").groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = mark(ends.where("low < high").select("gram"))
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            found = _short_lists(batch, size, percent, lengths)
+            pick = marked(shared, found.grams)
+            held, count = np.unique(found.row[pick], return_counts=True)
+            entries = pa.StructArray.from_arrays([pa.array(found.grams[pick].view(np.int64)), pa.array(found.place[pick], pa.int32())], names=["gram", "place"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found.node[held].view(np.int64)), pa.array(found.size[held], pa.int32()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(held) + 1) * _SKETCH, pa.int32()), pa.array(found.sketch[held].ravel().view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), entries)], names=["node", "size", "sketch", "lists"])
+
+    return docs.select("text").mapInArrow(lists, "node long, size int, sketch array<long>, lists array<struct<gram: long, place: int>>").dropDuplicates(["node"])
+
+
+def _first_partners(nodes: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each node and the smallest node that has one of its smallest n-grams among its own."""
+    sketches = nodes.select("node", F.explode(F.array_distinct("sketch")).alias("gram"))
+    lowest = sketches.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("high")).where("a < high").select("gram", "a")
+    return sketches.join(lowest, "gram").where("a < node").select("a", F.col("node").alias("b")).distinct()
+
+
+def _partners(members: DataFrame, hubs: int | None, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different groups that meet in enough short lists: all pairs, or those with about ``hubs`` members of each list."""
+    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("all")
+    a, b = (members if hubs is None else members.where(chance < hubs * (1 << 30))).alias("a"), members.alias("b")
+    fits = ((F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group"))
+            & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+            & (F.col("a.place") < _reach(F.col("a.size"), F.col("b.size"), percent))
+            & (F.col("b.place") < _reach(F.col("b.size"), F.col("a.size"), percent)))
+    if hubs is None:
+        fits &= F.col("a.node") < F.col("b.node")
+    met = a.join(b, fits).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
+                                 F.least("a.size", "b.size").alias("smaller"))
+    return (met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"), F.first("smaller").alias("smaller"))
+            .where(F.col("lists") >= F.least(F.lit(OCCURRENCES), F.ceil(F.col("smaller") * percent / 100))).select("a", "b"))
+
+
+def _confirm(docs: DataFrame, partners: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are alike enough."""
+    pairs = Staged(partners, "pairs")
+    held = _sets_of(docs, pairs.df, size)
+    checked = (pairs.df.join(held.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
+               .join(held.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a").select("a", "b", "grams_a", "grams_b"))
+    links = Staged(checked.mapInArrow(_overlaps(percent), "a long, b long"), "links").df
+    pairs.remove()
+    return links
+
+
+def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id`` and ``component_id`` of all nodes (set hashes) that link with another."""
+    nodes = Staged(_nodes_with_lists(docs, size, percent), "lists")
+    links = _confirm(docs, _first_partners(nodes.df), size, percent)
+    hubs = 1
     while True:
-        named = lists if groups is None else lists.join(groups.withColumnRenamed("doc_id", "node"), "node", "left")
-        named = named.withColumn("group", F.coalesce("component_id", "node") if groups is not None else F.col("node"))
+        groups = Staged(components(links), "groups").df
+        named = nodes.df.join(groups.withColumnRenamed("doc_id", "node"), "node", "left")
+        named = named.select("node", "size", F.coalesce("component_id", "node").alias("group"), F.inline("lists"))
         early = F.col("place") < _reach(F.col("size"), F.col("size"), percent)
         inside = named.groupBy("gram", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(early.cast("long")).alias("early"))
         apart = inside.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups"), F.sum("early").alias("early"),
                                            F.sum(F.col("early") * F.col("early")).alias("within"))
-        open_lists = apart.where("groups > 1")
-        pairs_left, rows = open_lists.agg(F.sum(F.expr("(early * early - within) / 2")), F.sum("all")).first()
+        still_open = Staged(apart.where("groups > 1"), "open")
+        pairs_left, rows, longest = still_open.df.agg(F.sum(F.expr("(early * early - within) / 2")), F.sum("all"), F.max("all")).first()
         if not rows:
             break
         last = hubs >= longest or pairs_left <= _FEW_PAIRS * rows
-        members = named.join(open_lists.select("gram"), "gram")
-        chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("members")
-        first = members if last else members.where(chance < hubs * (1 << 30))
-        a, b = first.alias("a"), members.alias("b")
-        fits = ((F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group"))
-                & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-                & (F.col("a.place") < _reach(F.col("a.size"), F.col("b.size"), percent))
-                & (F.col("b.place") < _reach(F.col("b.size"), F.col("a.size"), percent)))
-        if last:
-            fits &= F.col("a.node") < F.col("b.node")
-        met = a.join(b, fits).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
-                                     F.least("a.size", "b.size").alias("smaller"))
-        made.append(Staged(met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"), F.first("smaller").alias("smaller"))
-                       .where(F.col("lists") >= F.least(F.lit(OCCURRENCES), F.ceil(F.col("smaller") * percent / 100))).select("a", "b"), "pairs"))
-        pairs = made[-1].df
-        held = _sets_of(docs, pairs, size)
-        checked = (pairs.join(held.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
-                   .join(held.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a").select("a", "b", "grams_a", "grams_b"))
-        made.append(Staged(checked.mapInArrow(_overlaps(percent), "a long, b long"), "links"))
-        links = made[-1].df if links is None else links.unionByName(made[-1].df)
-        groups = Staged(components(links), "groups").df
+        members = Staged(named.join(still_open.df.select("gram", "all"), "gram"), "members")
+        links = links.unionByName(_confirm(docs, _partners(members.df, None if last else hubs, percent), size, percent))
+        still_open.remove()
+        members.remove()
         if last:
+            groups = Staged(components(links), "groups").df
             break
         hubs *= 8
-    for staged in made:  # the groups are stored by now
-        staged.remove()
-    return groups if groups is not None else docs.sparkSession.createDataFrame([], "doc_id long, component_id long")
+    nodes.remove()
+    return groups
 
 
 def join_similar(docs: DataFrame, size: int = NGRAM, percent: int = LEAST_PERCENT) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.bitmaps import is_marked, mark, marked
+from starwright.llm.bitmaps import Bitmap, is_marked, mark, marked
 from starwright.llm.text import Words, buffer_of, chunks, find_words, hash_sequences, hash_words
 from starwright.session import Staged
 
@@ -67,7 +67,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), batch.column("doc_id").take(pa.array(row))], names=["anchor", "doc_id"])
 
 
-def _path_rows(shared: np.ndarray, with_edges: bool):
+def _path_rows(shared: Bitmap, with_edges: bool):
     """A function for ``mapInArrow``: the paths whose anchor is shared, with coordinates or with the hashes of their edges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
