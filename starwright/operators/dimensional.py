@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,34 +25,15 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * width
 
 
-def sized_broadcast(df: DataFrame, rows: int | None, max_bytes: int | None = None) -> DataFrame:
-    """Marks ``df`` for broadcast only when its exact row count puts it within ``max_bytes``.
-
-    With no known size, or above the bound, the DataFrame is returned as is and
-    Spark plans a shuffle join (adaptive execution may still broadcast it at run
-    time from measured sizes, and splits skewed partitions).
-    """
-    bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    if rows is not None and estimated_bytes(df, rows) <= bound:
-        return F.broadcast(df)
-    return df
-
-
-def left_lookup(df: DataFrame, lookup: DataFrame, on: tuple[str, str], columns: Sequence[str],
-                fold: bool = True, lookup_rows: int | None = None) -> DataFrame:
+def left_lookup(df: DataFrame, lookup: DataFrame, on: tuple[str, str], columns: Sequence[str]) -> DataFrame:
     """Adds ``columns`` from ``lookup`` where ``df[on[0]]`` equals ``lookup[on[1]]``.
 
-    Unmatched rows stay with nulls; repeated lookup keys repeat the row. With
-    ``fold`` the text keys compare ignoring letter case and trailing spaces.
+    Unmatched rows stay with nulls; repeated lookup keys repeat the row. The text
+    keys compare ignoring letter case and trailing spaces.
     """
-    left_key, right_key = on
-    lk = "__lookup_lk"
-    rk = "__lookup_rk"
-    key = fold_key if fold else F.col
-    right = lookup.select(key(right_key).alias(rk), *columns)
-    right = sized_broadcast(right, lookup_rows)
-    joined = df.withColumn(lk, key(left_key)).join(right, F.col(lk) == F.col(rk), "left")
-    return joined.drop(lk, rk)
+    lk, rk = "__lookup_lk", "__lookup_rk"
+    right = lookup.select(fold_key(on[1]).alias(rk), *columns)
+    return df.withColumn(lk, fold_key(on[0])).join(right, F.col(lk) == F.col(rk), "left").drop(lk, rk)
 
 
 def integrate_sources(df: DataFrame, key: str, sources: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
@@ -71,21 +53,6 @@ def integrate_sources(df: DataFrame, key: str, sources: Sequence[tuple[DataFrame
     return out.drop(k)
 
 
-def resolve_keys(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str, bool, int | None]]) -> DataFrame:
-    """Swaps natural keys for surrogate keys, left-joining one dimension at a time.
-
-    Each lookup is ``(dim, fact_natural, dim_natural, surrogate, fold, dim_rows)``.
-    An unmatched fact row keeps a null surrogate; a null key never matches.
-    """
-    out = df
-    for i, (dim, fact_nat, dim_nat, surrogate, fold, dim_rows) in enumerate(lookups):
-        key = fold_key if fold else F.col
-        lk, rk = f"__resolve_lk{i}", f"__resolve_rk{i}"
-        right = sized_broadcast(dim.select(key(dim_nat).alias(rk), surrogate), dim_rows)
-        out = out.withColumn(lk, key(fact_nat)).join(right, F.col(lk) == F.col(rk), "left").drop(lk, rk)
-    return out
-
-
 def validity_ranges(df: DataFrame, keys: Sequence[str], start: Column, tiebreak: Sequence[Column],
                     end_name: str) -> Column:
     """End date of each version: the day before the next version's start, null for the last.
@@ -97,78 +64,72 @@ def validity_ranges(df: DataFrame, keys: Sequence[str], start: Column, tiebreak:
     return F.date_sub(F.lead(start).over(w), 1).alias(end_name)
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Renames columns, keeping the rest."""
-    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
-
+def hot_keys(df: DataFrame, keys: Sequence[str], least_share: float, fraction: float = 0.05,
+             seed: int = 17) -> dict[str, dict]:
+    """For each key column, its values (null included) that hold at least ``least_share`` of the rows, with their shares.
 
-def hot_keys(df: DataFrame, key: Column, min_share: float, fraction: float | None = None, seed: int = 17,
-             max_keys: int = 1000, sample_rows: int = 200_000) -> tuple[dict, float]:
-    """Estimates join keys (and null) that hold at least ``min_share`` of ``df``'s rows.
-
-    Counts a sample of the key column (distributed; by default about
-    ``sample_rows`` rows), then brings back only the top ``max_keys`` keys by
-    count. Returns ``({key: share}, null_share)``. Keys beyond the top ones
-    are not salted, which changes only how rows are spread, never the result.
+    One action reads the key columns of a sample of ``df`` and counts all of them at once.
+    At most ``1 / least_share`` values of a column can reach the share, so fetching that
+    many of the most frequent ones misses none.
     """
-    if fraction is None:
-        rows = df.count()
-        if rows == 0:
-            return {}, 0.0
-        fraction = min(1.0, sample_rows / rows)
-    sample = df.select(key.alias("__hk")).sample(fraction=fraction, seed=seed)
-    counted = sample.groupBy("__hk").agg(F.count(F.lit(1)).alias("__n"))
-    top = counted.orderBy(F.col("__n").desc()).limit(max_keys).collect()
-    total = sample.count()
-    if total == 0:
-        return {}, 0.0
-    shares = {r["__hk"]: r["__n"] / total for r in top if r["__n"] / total >= min_share}
-    return {k: v for k, v in shares.items() if k is not None}, shares.get(None, 0.0)
-
-
-def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, partitions: int | None = None,
-                     min_share: float | None = None, fraction: float | None = None) -> DataFrame:
+    sample = df.select(*keys).sample(fraction=fraction, seed=seed)
+    counted = sample.groupingSets([[F.col(k)] for k in keys] + [[]], *[F.col(k) for k in keys]).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.grouping(k).alias(f"__without_{k}") for k in keys])
+    most = len(keys) * int(1 / least_share) + 1  # and the total of all rows
+    top = counted.orderBy(F.col("__rows").desc()).limit(most).collect()
+    total = max((r["__rows"] for r in top), default=0)
+    return {k: {r[k]: r["__rows"] / total for r in top if not r[f"__without_{k}"] and r["__rows"] >= least_share * total}
+            for k in keys}
+
+
+def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, shares: Mapping,
+                     partitions: int) -> DataFrame:
     """Left join on ``fact[fact_key] == dim[dim_key]`` that splits hot keys across tasks.
 
-    Keys (and null) holding a large share of the fact get a salt in ``0..s-1``,
-    with ``s`` proportional to that share of ``partitions`` tasks, taken from a
-    hash of the row; their dimension rows are repeated once per salt. Other
-    keys keep salt 0. Every fact row still meets exactly the dimension rows of
-    its key, so the result equals the plain left join. ``dim_key`` must not
-    be a column of ``fact``.
+    Every key in ``shares`` (null included) gets a salt in ``0..s-1``, with ``s``
+    proportional to its share of ``partitions`` tasks, taken from a hash of the row; its
+    dimension rows are repeated once per salt. Other keys keep salt 0. Every fact row
+    still meets exactly the dimension rows of its key, so the result equals the plain
+    left join. ``dim_key`` must not be a column of ``fact``.
     """
-    spark = fact.sparkSession
-    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    threshold = min_share if min_share is not None else 2.0 / p
-    shares, null_share = hot_keys(fact, F.col(fact_key), threshold, fraction)
-    salts = {k: max(1, math.ceil(share * p)) for k, share in shares.items()}
-    null_salts = max(1, math.ceil(null_share * p))
+    salts = {k: max(1, math.ceil(share * partitions)) for k, share in shares.items() if k is not None}
+    null_salts = max(1, math.ceil(shares.get(None, 0) * partitions))
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    fk = F.col(fact_key)
+    fk, dk = F.col(fact_key), F.col(dim_key)
+    salt, copies = F.when(fk.isNull(), F.pmod(row_hash, F.lit(null_salts))), F.array(F.lit(0))
     if salts:
         salt_map = F.create_map(*[x for k, s in salts.items() for x in (F.lit(k), F.lit(s))])
-        hot_salt = F.pmod(row_hash, F.element_at(salt_map, fk).cast("long"))
-        salt = F.when(fk.isNull(), F.pmod(row_hash, F.lit(null_salts))).when(fk.isin(*salts), hot_salt).otherwise(0)
-        dk = F.col(dim_key)
-        copies = F.when(dk.isin(*salts), F.sequence(F.lit(0), F.element_at(salt_map, dk) - 1)).otherwise(F.array(F.lit(0)))
-    else:
-        salt = F.when(fk.isNull(), F.pmod(row_hash, F.lit(null_salts))).otherwise(0)
-        copies = F.array(F.lit(0))
-    left = fact.withColumn("__salt_l", salt.cast("int"))
+        salt = salt.when(fk.isin(*salts), F.pmod(row_hash, F.element_at(salt_map, fk).cast("long")))
+        copies = F.when(dk.isin(*salts), F.sequence(F.lit(0), F.element_at(salt_map, dk) - 1)).otherwise(copies)
+    left = fact.withColumn("__salt_l", salt.otherwise(0).cast("int"))
     right = dim.withColumn("__salt_r", F.explode(copies))
-    cond = (F.col(fact_key) == F.col(dim_key)) & (F.col("__salt_l") == F.col("__salt_r"))
-    return left.join(right, cond, "left").drop("__salt_l", "__salt_r")
+    return left.join(right, (fk == dk) & (F.col("__salt_l") == F.col("__salt_r")), "left").drop("__salt_l", "__salt_r")
+
 
+class Lookup(NamedTuple):
+    """A dimension to join: its rows, how many they are (None: to be counted), and the key columns on both sides."""
 
-def dimension_join(fact: DataFrame, dim: DataFrame, rows: int | None, fact_key: str, dim_key: str,
-                   max_bytes: int | None = None) -> DataFrame:
-    """Left-joins a dimension: broadcast when its size is proven small, else a salted shuffle join.
+    dim: DataFrame
+    rows: int | None
+    fact_key: str
+    dim_key: str
 
-    ``rows`` is the dimension's exact row count when known; otherwise it is
-    counted (cheap for stored tables).
+
+def resolve_keys(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Left-joins each dimension on its key; fact rows without a match stay with nulls.
+
+    Dimensions whose row count proves them small are broadcast. The others are joined by
+    a shuffle in which the fact's hot keys are salted; one sampled pass over the fact,
+    before any join, finds the hot keys of all of them.
     """
-    n = dim.count() if rows is None else rows
-    bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    if estimated_bytes(dim, n) <= bound:
-        return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), "left")
-    return salted_left_join(fact, dim, fact_key, dim_key)
+    large = [x.fact_key for x in lookups
+             if estimated_bytes(x.dim, x.dim.count() if x.rows is None else x.rows) > BROADCAST_MAX_BYTES]
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = hot_keys(fact, large, min(1.0, 2 / partitions)) if large else {}
+    out = fact
+    for dim, _, fact_key, dim_key in lookups:
+        if fact_key in shares:
+            out = salted_left_join(out, dim, fact_key, dim_key, shares[fact_key], partitions)
+        else:
+            out = out.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), "left")
+    return out

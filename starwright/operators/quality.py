@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import fold_key
+from starwright.operators.rows import group_count, sort_rows
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
     """Key values that repeat, plus the null key even if it occurs once, with their row counts."""
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    counted = group_count(df, keys, count_name=count_name)
     null_key = None
     for k in keys:
         null_key = F.col(k).isNull() if null_key is None else null_key | F.col(k).isNull()
@@ -26,7 +27,7 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], count_name: str = "row
 
 def check_unique(df: DataFrame, keys: Sequence[str], count_name: str = "duplicate_count") -> DataFrame:
     """Key values occurring on more than one row; a single null passes."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
+    return group_count(df, keys, 2, count_name)
 
 
 def check_unique_folded(df: DataFrame, key: str, count_name: str) -> DataFrame:
@@ -79,8 +80,7 @@ def check_amounts(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame
     a, q, p = F.col(amount), F.col(qty), F.col(price)
     bad = (a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
            | F.coalesce(a != q * p, F.lit(False)))
-    return (df.filter(bad).select(amount, qty, price).distinct()
-            .orderBy(a.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first()))
+    return sort_rows(df.filter(bad).select(amount, qty, price).distinct(), [amount, qty, price])
 
 
 def check_date_range(df: DataFrame, column: str, lo: datetime.date, hi: datetime.date) -> DataFrame:
@@ -92,7 +92,7 @@ def check_date_range(df: DataFrame, column: str, lo: datetime.date, hi: datetime
 def profile_domain(df: DataFrame, column: str, sort: bool = False) -> DataFrame:
     """A column's distinct values for review, optionally sorted (nulls first, binary order)."""
     out = df.select(column).distinct()
-    return out.orderBy(F.col(column).asc_nulls_first()) if sort else out
+    return sort_rows(out, [column]) if sort else out
 
 
 def check_orphans(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
@@ -100,14 +100,17 @@ def check_orphans(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str,
 
     Each lookup is ``(dim, surrogate_key, attribute, output_name)``. The fact
     is read once; each dimension is left-joined on its surrogate key and a row
-    is kept when any join found nothing (a null key included).
+    is kept when any join found nothing (a null key included). Surrogate keys
+    start at 1, so null keys are joined as various negative numbers: these match
+    nothing either, and spread over all tasks.
     """
     out = fact
     missing = None
+    spread = -1 - F.pmod(F.xxhash64(*fact.columns), F.lit(1 << 30))
     for i, (dim, key, attr, name) in enumerate(lookups):
         rk, flag = f"__orph_k{i}", f"__orph_m{i}"
         right = dim.select(F.col(key).alias(rk), F.col(attr).alias(name), F.lit(True).alias(flag))
-        out = out.join(right, F.col(key) == F.col(rk), "left").drop(rk)
+        out = out.join(right, F.coalesce(F.col(key), spread) == F.col(rk), "left").drop(rk)
         test = F.col(flag).isNull()
         missing = test if missing is None else missing | test
     flags = [f"__orph_m{i}" for i in range(len(lookups))]

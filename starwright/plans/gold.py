@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import capitalize, fold_key, prefer_source
-from starwright.operators.dimensional import dimension_join, integrate_sources, left_lookup
+from starwright.operators.dimensional import Lookup, integrate_sources, left_lookup, resolve_keys
 from starwright.operators.rows import current_rows
 from starwright.operators.surrogate import surrogate_key
 from starwright.plans.silver import ERP_MISSING
@@ -109,15 +109,14 @@ STAR_PRODUCT_ATTRS = ["product_number", "product_name", "category_id", "category
 STAR_CUSTOMER_ATTRS = ["customer_id", "customer_number", "country", "gender", "marital_status", "birthdate"]
 
 
-def star_rows(sales: DataFrame, products: Dimension, customers: Dimension | None) -> DataFrame:
+def star_rows(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
     """Fact rows with the attributes of the dimension rows they matched.
 
     Each cleaned line joins every product row whose number equals its product
     key (ignoring case and trailing spaces) and every customer row with its
-    customer id; no match keeps the line with nulls. Without ``customers`` only
-    the product join is made. Dimensions within the broadcast bound are
-    broadcast; larger ones are shuffle-joined with hot keys (a best seller, a
-    placeholder customer, null ids) salted across tasks.
+    customer id; no match keeps the line with nulls. Dimensions within the
+    broadcast bound are broadcast; larger ones are shuffle-joined with hot keys
+    (a best seller, a placeholder customer, null ids) salted across tasks.
     """
     p = products.frame.select(fold_key("product_number").alias("__p_key"), "product_key", *STAR_PRODUCT_ATTRS)
     s = sales.select(
@@ -131,12 +130,8 @@ def star_rows(sales: DataFrame, products: Dimension, customers: Dimension | None
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    joined = dimension_join(s, p, products.rows, "__s_pkey", "__p_key")
-    if customers is None:
-        # Lines with their product matches only (no customer fan-out).
-        return joined.select(*[c for c in FACT_COLUMNS if c != "customer_key"], *STAR_PRODUCT_ATTRS)
     c = customers.frame.select(F.col("customer_id").alias("__c_id"), "customer_key", *STAR_CUSTOMER_ATTRS)
-    joined = dimension_join(joined, c, customers.rows, "__s_cid", "__c_id")
+    joined = resolve_keys(s, [Lookup(p, products.rows, "__s_pkey", "__p_key"), Lookup(c, customers.rows, "__s_cid", "__c_id")])
     return joined.select(*FACT_COLUMNS, *STAR_PRODUCT_ATTRS, *STAR_CUSTOMER_ATTRS)
 
 
@@ -144,8 +139,7 @@ def star_from_fact(fact: DataFrame, products: Dimension, customers: Dimension) -
     """Star rows from a stored fact: each row with the dimension rows of its surrogate keys."""
     p = products.frame.select(F.col("product_key").alias("__p_key"), *STAR_PRODUCT_ATTRS)
     c = customers.frame.select(F.col("customer_key").alias("__c_key"), *STAR_CUSTOMER_ATTRS)
-    joined = dimension_join(fact, p, products.rows, "product_key", "__p_key")
-    joined = dimension_join(joined, c, customers.rows, "customer_key", "__c_key")
+    joined = resolve_keys(fact, [Lookup(p, products.rows, "product_key", "__p_key"), Lookup(c, customers.rows, "customer_key", "__c_key")])
     return joined.select(*FACT_COLUMNS, *STAR_PRODUCT_ATTRS, *STAR_CUSTOMER_ATTRS)
 
 

@@ -35,12 +35,17 @@ def revenue_by_category_year(w: Warehouse) -> DataFrame:
 
     Each cleaned line joins every current product with its number; unmatched
     lines count once under a null category. Null years and categories are groups.
+    Lines are summed per product and year before the join, so a best seller is one
+    row per year by then.
     """
-    rows = w.sales_with_products
-    return rows.groupBy(F.col("category"), _year("order_date").alias("order_year")).agg(
-        F.sum("sales_amount").cast("bigint").alias("revenue"),
+    per_product = w.silver_sales.groupBy(fold_key("sls_prd_key").alias("key"), _year("sls_order_dt").alias("order_year")).agg(
+        F.sum("sls_sales").alias("revenue"), F.sum("sls_quantity").alias("quantity"), F.count(F.lit(1)).alias("order_lines"))
+    products = w.current_products.select(fold_key("product_number").alias("number"), "category")
+    rows = per_product.join(products, F.col("key") == F.col("number"), "left")
+    return rows.groupBy("category", "order_year").agg(
+        F.sum("revenue").cast("bigint").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("order_lines").alias("order_lines"),
     )
 
 
@@ -282,14 +287,14 @@ def gender_source_counts(w: Warehouse) -> DataFrame:
 
 def unsold_products(w: Warehouse) -> DataFrame:
     """Current products whose surrogate key appears in no fact row."""
-    sold = w.fact_sales.select("product_key").filter(F.col("product_key").isNotNull())
+    sold = w.fact_sales.select("product_key").filter(F.col("product_key").isNotNull()).distinct()
     return (w.dim_products.join(sold, "product_key", "left_anti")
             .select("product_number", "product_name", "category", "start_date"))
 
 
 def customers_without_orders(w: Warehouse) -> DataFrame:
     """Customer ids none of whose dimension rows has a fact row."""
-    sold = w.fact_sales.select("customer_key").filter(F.col("customer_key").isNotNull())
+    sold = w.fact_sales.select("customer_key").filter(F.col("customer_key").isNotNull()).distinct()
     dim = w.dim_customers.filter(F.col("customer_id").isNotNull())
     with_sales = dim.join(sold, "customer_key", "left_semi").select("customer_id")
     return (dim.join(with_sales, "customer_id", "left_anti")

@@ -124,10 +124,12 @@ class Warehouse:
             return gold.star_from_fact(self.published["fact_sales"], self.products, self.customers)
         return gold.star_rows(self.silver_sales, self.products, self.customers)
 
-    @cached_property
-    def sales_with_products(self) -> DataFrame:
-        """Cleaned lines with their current product matches, without the customer join."""
-        return gold.star_rows(self.silver_sales, self.products, None)
+    @property
+    def current_products(self) -> DataFrame:
+        """Attributes of the current products, without surrogate keys unless the dimension is stored."""
+        if "dim_products" in self.published:
+            return self.published["dim_products"]
+        return gold.product_rows(self.silver_products, self.silver_categories)
 
     @property
     def fact_sales(self) -> DataFrame:

@@ -6,58 +6,63 @@ from pyspark.sql import functions as F
 
 import starwright.operators.dimensional as dimensional
 from starwright.operators.dimensional import hot_keys, salted_left_join
+from starwright.operators.quality import check_orphans
 from starwright.plans.warehouse import Warehouse
 from tests.conftest import data_dir
 
 
 def _skewed(spark):
     # A third of the rows on one key, a tenth on null, the rest spread; some keys unmatched.
-    rows = [("HOT" if i % 3 == 0 else (None if i % 10 == 1 else f"K{i % 50}"), i) for i in range(6000)]
-    fact = spark.createDataFrame(rows, "k STRING, v INT")
+    rows = [("HOT" if i % 3 == 0 else (None if i % 10 == 1 else f"K{i % 50}"), i % 4, i) for i in range(6000)]
+    fact = spark.createDataFrame(rows, "k STRING, c INT, v INT")
     dim = spark.createDataFrame([("HOT", "a"), ("HOT", "b"), ("K1", "c"), ("K2", "d"), ("K2", "e"), ("ZZ", "f")],
                                 "dk STRING, attr STRING")
     return fact, dim
 
 
-def test_hot_keys_found_from_a_sample(spark):
+def test_hot_keys_of_all_columns_found_in_one_sample(spark):
     fact, _ = _skewed(spark)
-    shares, null_share = hot_keys(fact, F.col("k"), min_share=0.05, fraction=0.5)
-    assert set(shares) == {"HOT"} and 0.25 < shares["HOT"] < 0.42
-    assert 0.05 < null_share < 0.16
+    found = hot_keys(fact, ["k", "c"], 0.05, fraction=0.5)
+    assert set(found["k"]) == {"HOT", None} and set(found["c"]) == {0, 1, 2, 3}
+    assert 0.25 < found["k"]["HOT"] < 0.42 and 0.05 < found["k"][None] < 0.16
+    assert hot_keys(fact.limit(0), ["k", "c"], 0.05) == {"k": {}, "c": {}}
 
 
 def test_salted_join_equals_plain_left_join(spark):
     fact, dim = _skewed(spark)
-    salted = salted_left_join(fact, dim, "k", "dk", partitions=16, min_share=0.05, fraction=0.5)
+    salted = salted_left_join(fact, dim, "k", "dk", hot_keys(fact, ["k"], 0.05)["k"], partitions=16)
     plain = fact.join(dim, F.col("k") == F.col("dk"), "left")
     assert salted.columns == plain.columns
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    # The hot key really is spread over several salts.
-    spread = (fact.withColumn("s", F.pmod(F.xxhash64("k", "v"), F.lit(6))).filter("k = 'HOT'")
-              .select("s").distinct().count())
-    assert spread > 1
 
 
 def test_fact_without_broadcast_equals_broadcast_build(spark, monkeypatch):
     source = str(data_dir() / "odd")
     expected = sorted(Warehouse.from_dir(spark, source).fact_sales.collect(), key=repr)
     monkeypatch.setattr(dimensional, "BROADCAST_MAX_BYTES", 0)
-    # 64 tasks: keys above 2/64 of the lines (the best seller, null ids) are salted.
+    passes = []
+
+    def counted(df, keys, *rest):
+        # The whole table instead of a sample, so that the best seller is surely found.
+        passes.append(hot_keys(df, keys, *rest, fraction=1.0))
+        return passes[-1]
+
+    monkeypatch.setattr(dimensional, "hot_keys", counted)
+    # 64 tasks: keys above 2/64 of the lines (the best seller) are salted.
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
-        w = Warehouse.from_dir(spark, source)
-        line_keys = w.silver_sales.select(F.upper(F.rtrim("sls_prd_key")).alias("k"))
-        assert hot_keys(line_keys, F.col("k"), min_share=2 / 64)[0], "expected a hot product"
-        salted = w.fact_sales
+        salted = Warehouse.from_dir(spark, source).fact_sales
         assert sorted(salted.collect(), key=repr) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(passes) == 1, "one pass over the lines serves both dimensions"
+    assert passes[0]["__s_pkey"], "expected a hot product"
 
 
-def test_best_seller_is_salted_when_products_are_not_broadcast(spark):
-    w = Warehouse.from_dir(spark, str(data_dir() / "sf0.01"))
-    sales = w.silver_sales.select(F.upper(F.rtrim("sls_prd_key")).alias("k"))
-    # With 64 tasks, any key above 2/64 of the lines is split; the best seller holds about a tenth.
-    shares, _ = hot_keys(sales, F.col("k"), min_share=2 / 64)
-    assert "KY-H0001-R" in shares and shares["KY-H0001-R"] > 0.05
+def test_orphans_with_null_keys(spark):
+    fact = spark.createDataFrame([("a", 1), ("b", None), ("c", None), ("d", 7), ("e", 2)], "line STRING, key BIGINT")
+    dim = spark.createDataFrame([(1, "x"), (2, None)], "key BIGINT, name STRING")
+    found = check_orphans(fact, [(dim, "key", "name", "dim_name")]).collect()
+    assert sorted(r["line"] for r in found) == ["b", "c", "d"]
+    assert {r["key"] for r in found} == {None, 7}
