@@ -250,7 +250,7 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if last:
             groups = Staged(components(links), "groups").df
             break
-        hubs *= 8
+        hubs *= 64
     nodes.remove()
     return groups
 
