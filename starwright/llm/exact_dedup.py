@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from starwright.session import Staged, scratch_path
 
-#: State lies in RocksDB, and each partition's local copy is closed as soon as its changes are in shared storage.
+#: State lies in RocksDB. A commit stores only a partition's changes in shared storage, in one file; then its local copy is closed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
