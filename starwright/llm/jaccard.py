@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.bitmaps import mark, marked
-from starwright.llm.links import components
+from starwright.llm.links import stars
 from starwright.llm.text import FOLD, buffer_of, chunks, find_words, hash_sequences, hash_words, mix
 from starwright.session import Staged
 
@@ -225,15 +225,17 @@ def _confirm(docs: DataFrame, partners: DataFrame, size: int, percent: int) -> D
     return links
 
 
+def _grouped(links: DataFrame) -> DataFrame:
+    return stars(links).df.toDF("node", "group")
+
+
 def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id`` and ``component_id`` of all nodes (set hashes) that link with another."""
+    """``node`` and ``group``, the smallest node reachable by links, of all nodes (set hashes) that link with a smaller one."""
     nodes = Staged(_nodes_with_lists(docs, size, percent), "lists")
-    links = _confirm(docs, _first_partners(nodes.df), size, percent)
+    groups = _grouped(_confirm(docs, _first_partners(nodes.df), size, percent))
     hubs = 1
     while True:
-        groups = Staged(components(links), "groups").df
-        named = nodes.df.join(groups.withColumnRenamed("doc_id", "node"), "node", "left")
-        named = named.select("node", "size", F.coalesce("component_id", "node").alias("group"), F.inline("lists"))
+        named = nodes.df.join(groups, "node", "left").select("node", "size", F.coalesce("group", "node").alias("group"), F.inline("lists"))
         early = F.col("place") < _reach(F.col("size"), F.col("size"), percent)
         inside = named.groupBy("gram", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(early.cast("long")).alias("early"))
         apart = inside.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups"), F.sum("early").alias("early"),
@@ -244,11 +246,11 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             break
         last = hubs >= longest or pairs_left <= _FEW_PAIRS * rows
         members = Staged(named.join(still_open.df.select("gram", "all"), "gram"), "members")
-        links = links.unionByName(_confirm(docs, _partners(members.df, None if last else hubs, percent), size, percent))
+        links = _confirm(docs, _partners(members.df, None if last else hubs, percent), size, percent)
+        groups = _grouped(links.unionByName(groups.toDF("a", "b")))
         still_open.remove()
         members.remove()
         if last:
-            groups = Staged(components(links), "groups").df
             break
         hubs *= 64
     nodes.remove()
@@ -272,10 +274,10 @@ def join_similar(docs: DataFrame, size: int = NGRAM, percent: int = LEAST_PERCEN
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(node.view(np.int64))], names=["doc_id", "n_shingles", "node"])
 
     described = Staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, node long"), "documents").df
-    groups = _link_nodes(docs, size, percent).withColumnRenamed("doc_id", "node")
+    groups = _link_nodes(docs, size, percent)
     filled = described.where("n_shingles > 0")
     first = filled.groupBy("node").agg(F.min("doc_id").alias("first")).join(groups, "node", "left")
-    first = first.withColumn("group", F.coalesce("component_id", "node")).select("node", "first", "group")
+    first = first.select("node", "first", F.coalesce("group", "node").alias("group"))
     names = first.groupBy("group").agg(F.min("first").alias("component_id"))
     by_node = first.join(names, "group").select("node", "component_id")
     linked = filled.join(by_node, "node").select("doc_id", "n_shingles", "component_id")
