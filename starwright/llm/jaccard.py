@@ -39,6 +39,8 @@ OCCURRENCES = 8
 _FEW_PAIRS = 4
 #: How many of its smallest n-gram hashes a node looks for its first partners by.
 _SKETCH = 3
+#: About how many members of each open list all its others meet first; every further pass takes this many times more.
+_HUBS = 64
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,7 +235,7 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``group``, the smallest node reachable by links, of all nodes (set hashes) that link with a smaller one."""
     nodes = Staged(_nodes_with_lists(docs, size, percent), "lists")
     groups = _grouped(_confirm(docs, _first_partners(nodes.df), size, percent))
-    hubs = 1
+    hubs = _HUBS
     while True:
         named = nodes.df.join(groups, "node", "left").select("node", "size", F.coalesce("group", "node").alias("group"), F.inline("lists"))
         early = F.col("place") < _reach(F.col("size"), F.col("size"), percent)
@@ -252,7 +254,7 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         members.remove()
         if last:
             break
-        hubs *= 64
+        hubs *= _HUBS
     nodes.remove()
     return groups
 
