@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from starwright.llm import bpe, exact_dedup, jaccard, language, mixing
 from starwright.session import Staged
 
+#: Documents are near copies if they share at least so many percent of their runs of so many words.
+NEAR_COPY_WORDS = 5
+NEAR_COPY_PERCENT = 80
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id is not in ``dropped``; those without an id stay."""
@@ -32,7 +36,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the smallest id of each group of documents linked by similar word n-grams."""
-    return _without(docs, jaccard.join_similar(docs).where(F.col("doc_id") != F.col("component_id")))
+    groups = jaccard.join_similar(docs, size=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
+    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

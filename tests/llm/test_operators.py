@@ -14,6 +14,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starwright.llm import bpe, exact_dedup, fingerprints, jaccard, language, links, mixing, quality, substrings, toxicity, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,6 +131,13 @@ def test_jaccard_components(spark, odd, empty):
     assert jaccard.join_similar(odd).count() == len(ODD)
 
 
+def test_the_pipeline_drops_texts_that_share_four_fifths(spark):
+    text = [f"w{i}" for i in range(1000)]
+    made = [(1, text), (2, text + [f"new{i}" for i in range(220)]), (3, text + [f"more{i}" for i in range(300)])]  # 0.82 and 0.77 of text 1
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in made], "doc_id long, text string")
+    assert rows(corpus_pipeline.drop_near_copies(spark, docs, ""), "doc_id") == [(1,), (3,)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     assert rows(links.components(chain), "doc_id", "component_id") == sorted(
