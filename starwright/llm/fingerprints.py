@@ -27,6 +27,7 @@ from starwright.session import Staged
 SLOTS = 128
 BANDS = 16
 BAND_SLOTS = 6
+_HUBS = 64  # about how many members of a band all its others meet before those of all other groups do
 _PERIOD = 1 << 14  # steps after which the random bits repeat
 _KINDS = 16  # characters are told apart by a hash of this many values
 _CHUNK_BYTES = 16 << 20
@@ -130,23 +131,59 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_chars long, fingerprint string")
 
 
+def _bands(fingerprint: Column) -> Column:
+    draw = np.random.default_rng(31)
+    return F.array(*[F.concat(F.lit(f"{b}:"), *[F.substring(fingerprint, int(i) + 1, 1) for i in draw.choice(SLOTS, BAND_SLOTS, False)])
+                     for b in range(BANDS)])
+
+
+def _link_bands(prints: DataFrame, least: float) -> DataFrame:
+    """``doc_id`` and ``component_id`` of all documents linked with another.
+
+    Documents known to be connected need no further comparison. So each first meets the
+    smallest id in its bands, then about ``_HUBS`` members of every band that still holds
+    several groups, and at last all members of other groups.
+    """
+    named = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    equal = prints.join(named, "fingerprint").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    keyed = Staged(named.select("node", "fingerprint", F.explode(_bands(F.col("fingerprint"))).alias("band")), "bands")
+    alike = likeness(F.col("a.fingerprint"), F.col("b.fingerprint")) >= least
+    first = keyed.df.groupBy("band").agg(F.min(F.struct("node", "fingerprint")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = keyed.df.alias("b").join(first.select("band", "first.*").alias("a"), "band").where(F.col("a.node") < F.col("b.node"))
+    groups = components(equal.unionByName(met.where(alike).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))))
+    for hubs in (_HUBS, None):
+        grouped = keyed.df.join(groups.withColumnRenamed("doc_id", "node"), "node", "left").select(
+            "node", "fingerprint", "band", F.coalesce("component_id", "node").alias("group"))
+        sizes = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+        several = sizes.groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "group"))["group"].alias("largest"),
+                                            F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
+        members = Staged(grouped.join(several, "band"), "members")
+        # Of two members of different groups, one at least is outside the band's largest group.
+        chosen = F.col("group") != F.col("largest")
+        if hubs is not None:
+            chosen = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("all") < hubs * (1 << 30)
+        else:  # smaller bands have been compared in full
+            chosen &= F.col("all") > _HUBS
+        other = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group"))
+        pairs = members.df.where(chosen).alias("a").join(members.df.alias("b"), other)
+        links = pairs.where(alike).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        groups = components(links.unionByName(groups.toDF("a", "b")))
+        members.remove()
+    keyed.remove()
+    return groups
+
+
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``group_id`` of every document: documents whose fingerprints are alike share a group.
 
-    Fingerprints meet in ``BANDS`` bands of ``BAND_SLOTS`` sampled slots each. In every band each
-    document is compared with the smallest id that shares its values, not with all others, and
-    linked if at least ``least`` of all slots agree. ``group_id`` is the smallest id reachable by
-    links. Texts without characters, and rows with a null id, are alone in their group.
+    Fingerprints meet in ``BANDS`` bands of ``BAND_SLOTS`` sampled slots each. Documents that have
+    the same values in a band are linked if at least ``least`` of all slots agree. ``group_id`` is
+    the smallest id reachable by links. Texts without characters, and rows with a null id, are
+    alone in their group.
     """
     prints = Staged(fingerprint(docs).where("n_chars > 0 AND doc_id IS NOT NULL").select("doc_id", "fingerprint"), "prints")
-    draw = np.random.default_rng(31)
-    bands = [F.concat(F.lit(f"{b}:"), *[F.substring("fingerprint", int(i) + 1, 1) for i in draw.choice(SLOTS, BAND_SLOTS, False)])
-             for b in range(BANDS)]
-    keyed = prints.df.select("doc_id", "fingerprint", F.explode(F.array(*bands)).alias("band"))
-    first = keyed.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = keyed.join(first, "band").where("doc_id <> first.doc_id")
-    links = met.where(likeness(F.col("fingerprint"), F.col("first.fingerprint")) >= least)
-    groups = components(links.select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")))
+    groups = _link_bands(prints.df, least)
+    prints.remove()
     return docs.select(F.col("doc_id").cast("long")).join(groups, "doc_id", "left").select(
         "doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))
 

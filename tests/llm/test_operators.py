@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,21 @@ def test_fingerprints_follow_edits(spark, odd, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_near_copies_meet_in_a_band_with_unrelated_documents(spark, monkeypatch):
+    draw, slots = random.Random(8), np.random.default_rng(31)
+    shared, *others = [slots.choice(fingerprints.SLOTS, fingerprints.BAND_SLOTS, False).tolist() for _ in range(fingerprints.BANDS)]
+    apart = {next(i for i in band if i not in shared) for band in others}  # a change here leaves the first band alone in common
+    made = []
+    for i in range(101):
+        first = ["0" if k in shared else draw.choice("0123456789abcdef") for k in range(fingerprints.SLOTS)]
+        made.append((2 * i, "".join(first)))
+        if i:
+            made.append((2 * i + 1, "".join("1" if k in apart and c != "1" else "2" if k in apart else c for k, c in enumerate(first))))
+    monkeypatch.setattr(fingerprints, "fingerprint", lambda docs: docs.select("doc_id", F.lit(9).alias("n_chars"), F.col("text").alias("fingerprint")))
+    groups = fingerprints.near_copies(spark.createDataFrame(made, "doc_id long, text string"))
+    assert rows(groups, "doc_id", "group_id") == sorted(((i, i // 2 * 2) for i, _ in made), key=str)
+
+
 def test_mix_reaches_its_targets(spark, odd, empty):
     draw = random.Random(4)
     docs = spark.createDataFrame([(i, "w " * draw.randint(1, 200), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(900)],
