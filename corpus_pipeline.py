@@ -8,7 +8,7 @@ costs at most the work of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import bpe, exact_dedup, jaccard, language, mixing
@@ -19,9 +19,19 @@ NEAR_COPY_WORDS = 5
 NEAR_COPY_PERCENT = 80
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key per row in ``__row``, written once so that every later read sees the same keys."""
+    return Staged(docs.withColumn("__row", F.monotonically_increasing_id()), "rows").df
+
+
+def _ranked() -> Column:
+    """Orders rows by id, those without one last, and tells apart rows that share an id."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose key is in ``kept``."""
+    return rows.join(kept, "__row", "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +40,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest id of each group of equal texts."""
-    return _without(docs, exact_dedup.find_copies(docs).where("NOT kept"))
+    """Keeps one row of each group of equal texts, that with the smallest id."""
+    rows = _with_rows(docs)
+    found = exact_dedup.find_copies(rows.select(_ranked().alias("doc_id"), "text"))
+    return _only(rows, found.where("kept").select(F.col("doc_id.row").alias("__row"))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest id of each group of documents linked by similar word n-grams."""
-    groups = jaccard.join_similar(docs, size=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keeps one row of each group of documents linked by similar word n-grams, that with the smallest id."""
+    rows = _with_rows(docs)
+    groups = jaccard.join_similar(rows.select(F.col("__row").alias("doc_id"), "text"), size=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
+    grouped = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    first = grouped.groupBy("component_id").agg(F.min(_ranked()).alias("first"))
+    return _only(rows, first.select(F.col("first.row").alias("__row"))).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -139,6 +139,16 @@ def test_the_pipeline_drops_texts_that_share_four_fifths(spark):
     assert rows(corpus_pipeline.drop_near_copies(spark, docs, ""), "doc_id") == [(1,), (3,)]
 
 
+def test_the_pipeline_drops_copies_by_row(spark):
+    # Made up: repeated rows, copies without an id, and ids with two texts.
+    made = [(1, LONG), (1, LONG), (2, "own text"), (None, "own text"), (None, "no id"), (None, "no id"), (3, LONG), (3, "one id, two texts"), (4, "only here")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    left = [(1, LONG), (2, "own text"), (3, "one id, two texts"), (4, "only here"), (None, "no id")]
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert rows(stage(spark, docs, ""), "doc_id", "text") == sorted(left, key=str)
+        assert stage(spark, docs.limit(0), "").columns == docs.columns
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     assert rows(links.components(chain), "doc_id", "component_id") == sorted(
