@@ -6,10 +6,10 @@ passes narrow the graph down:
 
 1. Each edge is led by its smallest inner run of ``ANCHOR`` words. Anchors found in one
    document only are out; the others are marked in a bit map of fixed size.
-2. Consecutive edges with one anchor don't branch between themselves. They are
-   compacted into a path of up to ``PATH_EDGES`` edges, and all copies of a path are
-   represented by the one in the smallest document. Joins of these few paths' edges
-   show which edges a still smaller document has.
+2. Consecutive edges with one anchor are grouped within their text into a path of up to
+   ``PATH_EDGES`` edges. Copies of a whole path are represented by the one in the smallest
+   document. As texts can share an anchor and then differ, different paths can have edges in
+   common, so joins of the paths' single edges show which ones a still smaller document has.
 3. The results return to their source coordinates, document and first word, where the
    words are hashed again and must agree before they are removed.
 """
