@@ -104,27 +104,28 @@ def prove(rows: DataFrame, group: str, order: Sequence[str], leaf: str) -> DataF
     assigns rows to trees. Groups follow each other in binary order, null first; so do a
     group's rows by the columns ``order`` and, where those tie, by their digest. Repeated
     rows are leaves of their own. A group of one row has that row's digest as its root, and
-    so does a table of one group. An empty table gives no rows. ``rows`` needs no other
-    columns; those named ``tree``, ``place``, ``size``, ``node``, ``run``, ``before``,
-    ``after``, ``further``, ``path``, ``subroot`` or ``root`` must be renamed first.
+    so does a table of one group. An empty table gives no rows. Columns of ``rows`` that are
+    named like the three new ones are replaced.
     """
-    numbered, _ = surrogate_key(rows, [F.col(c).asc_nulls_first() for c in (group, *order, leaf)], "__number")
+    new = ("subroot", "root", "path")
+    kept = F.struct(*[F.col(c) for c in rows.columns if c not in new])
     # Groups as text keys, in which null has a value of its own.
     key = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
-    numbered = numbered.withColumn("__group", key)
-    sizes = numbered.groupBy("__group").agg(F.min("__number").alias("__first"), F.count(F.lit(1)).alias("size"))
-    trees, groups = surrogate_key(sizes, [F.col("__first")], "tree")
+    by = {f"by{i}": F.col(c) for i, c in enumerate((group, *order))}
+    keyed = rows.select(key.alias("group"), *[c.alias(name) for name, c in by.items()], F.col(leaf).alias("node"), kept.alias("row"))
+    numbered, _ = surrogate_key(keyed, [F.col(c).asc_nulls_first() for c in (*by, "node")], "number")
+    sizes = numbered.groupBy("group").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("size"))
+    trees, groups = surrogate_key(sizes, [F.col("first")], "tree")
     largest = trees.agg(F.max("size")).first()[0] or 0
-    placed = resolve_keys(numbered, [Lookup(trees.withColumnRenamed("__group", "__tree_group"), groups, "__group", "__tree_group")])
-    leaves = placed.withColumn("place", F.col("__number") - F.col("__first")).withColumn("node", F.col(leaf))
-    levels = _levels(leaves.drop("__number", "__first", "__group", "__tree_group"), largest)
+    placed = resolve_keys(numbered, [Lookup(trees.withColumnRenamed("group", "of"), groups, "group", "of")])
+    levels = _levels(placed.select("tree", (F.col("number") - F.col("first")).alias("place"), "size", "node", "row"), largest)
     subroots = _tops(levels)
     # The groups' roots are the leaves of the last tree, in the groups' order.
     last = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(groups).cast("long").alias("size"), "node")
     upper = _levels(last, groups)
     end = _tops(upper).select("tree", F.col("node").alias("root")).withColumn("path", F.expr("cast(array() as array<struct<before: string, after: string>>)"))
     onward = _prove(upper, end).select((F.col("place") + 1).alias("tree"), F.col("node").alias("subroot"), "root", "path")
-    return _prove(levels, onward).select(*rows.columns, "subroot", "root", "path")
+    return _prove(levels, onward).select("row.*", *new)
 
 
 def fold(leaf: Column, path: Column) -> Column:

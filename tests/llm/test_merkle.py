@@ -29,7 +29,8 @@ def tree(leaves):
 
 
 def proved(spark, made):
-    docs = spark.createDataFrame(made, "doc_id long, lang string, text string").withColumn("score", F.lit(1))
+    docs = spark.createDataFrame(made, "doc_id long, lang string, text string")
+    docs = docs.withColumns({name: F.lit("other") for name in ("tree", "place", "size", "node", "path", "root", "row")})  # named like inner and new columns
     leaf = merkle.row_digest(F.col("doc_id"), F.col("text"))
     found = merkle.prove(docs.withColumn("leaf", leaf), "lang", ["doc_id"], "leaf")
     told = found.withColumns({"up": merkle.fold(F.col("leaf"), F.col("path")), "beside": merkle.siblings(F.col("path"))}).collect()
