@@ -3,12 +3,13 @@
 ``row_number()`` over a window with no partition moves the whole table into
 one task. Here the rows are range-partitioned on the sort order instead (Spark
 samples the input once to choose the boundaries), each row records its bucket
-and position inside its sorted bucket, and that staged result is checkpointed
-so the boundaries and positions are fixed once. A per-bucket count (one row
+and position inside its sorted bucket, and that result is staged as Parquet, so
+the boundaries and positions are fixed once and later reads fetch only the
+columns they use. A per-bucket count (one row
 per bucket, a bounded table) gives each bucket's offset, applied as a literal
 array indexed by bucket. The cost is the boundary sample, one range shuffle
-(as for a global sort) and one write of the staged rows to the checkpoint
-directory; a per-row salt as the last sort key lets even a group of identical
+(as for a global sort) and one write of the rows to the shared checkpoint
+folder; a per-row salt as the last sort key lets even a group of identical
 rows spread over several buckets.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.session import checkpoint
+from starwright.session import Staged
 
 _BUCKET = "__sk_bucket"
 _POS = "__sk_pos"
@@ -47,7 +48,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
         .withColumn(_BUCKET, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
-    staged = checkpoint(staged)
+    staged = Staged(staged, "numbered").df
     # One row per non-empty bucket: small and bounded by the bucket count.
     counts = {int(r[_BUCKET]): int(r["__sk_count"])
               for r in staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__sk_count")).collect()}

@@ -1,4 +1,4 @@
-"""Session helpers: reliable checkpoints and staged tables in the cluster's shared checkpoint folder."""
+"""Session helpers: staged tables in the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -28,17 +28,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Eagerly writes ``df`` to the shared checkpoint folder and returns a DataFrame over it.
-
-    Survives executor loss, unlike ``localCheckpoint`` or ``cache``, and fixes
-    any non-deterministic values (sampled boundaries, partition ids) for every
-    later use.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under the shared checkpoint folder, for tables a job stores."""
     base = checkpoint_dir(spark).rstrip("/")
