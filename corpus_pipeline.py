@@ -56,8 +56,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document as often as the mix of sources asks for."""
-    return mixing.take(docs, mixing.mix_sources(docs))
+    """Takes each row as often as the mix of sources asks for.
+
+    A null source is a source of its own, and null texts count as empty.
+    """
+    rows = _with_rows(docs)
+    mixed = mixing.mix_sources(rows.select(F.col("__row").alias("doc_id"), "text", "source"))
+    return mixing.take(rows, mixed, "__row").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +80,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the ``documents`` table in ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Applies all stages to the ``documents`` table in ``sf_dir``.
+
+    An empty table stays empty, and rows with nulls go through all stages but the first,
+    which drops null texts as being in no language.
+    """
+    docs, earlier = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = Staged(stage(spark, docs, sf_dir), name).df
+        written = Staged(stage(spark, docs, sf_dir), name)
+        if earlier:
+            earlier.remove()
+        docs, earlier = written.df, written
     return docs

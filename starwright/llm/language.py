@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.ngrams import Presence, document_counts
-from starwright.llm.samples import labelled_sample, remainder
+from starwright.llm.samples import remainder, sample_per_label
 from starwright.llm.text import chunks
 
 NGRAM_SIZES = (1, 2, 3)
@@ -33,32 +33,33 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, landmarks: int = 300,
-        vocabulary: int = 8000, ridge: float = 1e-3) -> LanguageModel:
-    """Learns from about ``sample_rows`` rows of ``labels`` (``doc_id``, ``label``) and their texts.
+def fit(rows: DataFrame, sample_rows: int = 3000, landmarks: int = 300, vocabulary: int = 8000, ridge: float = 1e-3) -> LanguageModel:
+    """Learns from about ``sample_rows`` of ``rows`` (``doc_id``, ``text`` and ``label``, the language), of all languages alike.
 
     The ``vocabulary`` n-grams found in most sampled texts make up the kernel.
     Without labelled texts the model knows no language and answers ``und``.
     """
-    sample = labelled_sample(docs, labels, sample_rows)
+    sample = sample_per_label(rows, sample_rows)
     if not sample.num_rows:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
     languages, target = np.unique(np.array(sample["label"].to_pylist(), dtype=str), return_inverse=True)
-    parts = list(chunks(sample.select(["text"]).combine_chunks().to_batches()))
+    texts = sample.select(["text"]).combine_chunks()
+    parts = list(chunks(texts.to_batches()))
     counts = sum(document_counts(p.column("text"), NGRAM_SIZES, np.zeros(p.num_rows, int), 1)[0] for p in parts)
     slots = np.argsort(-counts, kind="stable")[:vocabulary]
     slots = np.sort(slots[counts[slots] > 0])
     presence = Presence(slots, NGRAM_SIZES)
-    known = np.vstack([_unit(presence.matrix(p.column("text"))) for p in parts])
     # Landmarks are drawn evenly from all languages.
     order = np.lexsort((np.arange(len(target)), target))
     turn = np.empty(len(target), int)
     turn[order] = np.arange(len(target)) - np.searchsorted(target[order], target[order])
-    marks = known[np.argsort(turn, kind="stable")[:landmarks]]
+    chosen = texts.take(pa.array(np.argsort(turn, kind="stable")[:landmarks]))
+    marks = np.vstack([_unit(presence.matrix(p.column("text"))) for p in chunks(chosen.combine_chunks().to_batches())])
     value, vector = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = value > 1e-6 * value[-1]
     project = marks.T @ (vector[:, keep] / np.sqrt(value[keep]))
-    features = known @ project
+    # Each part is reduced to one column per landmark at once, so the wide matrix never exists as a whole.
+    features = np.vstack([_unit(presence.matrix(p.column("text"))) @ project for p in parts])
     weigh = 1 / np.bincount(target)[target]  # languages count alike, however rare
     wanted = np.where(target[:, None] == np.arange(len(languages)), 1.0, 0.0)
     gram = features.T @ (features * weigh[:, None]) + ridge * np.eye(features.shape[1])
@@ -120,7 +121,7 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_on_documents(docs: DataFrame) -> LanguageModel:
     """Learns from the ``lang`` of documents that are not held out."""
-    return fit(docs, docs.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("lang").alias("label")))
+    return fit(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", F.col("lang").alias("label")))
 
 
 def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,13 +101,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                     copies.alias("copies")))
 
 
-def take(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def take(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as ``mixed`` takes it.
 
-    Rows that share a ``doc_id`` are taken equally often, by the largest of their copies.
+    ``mixed`` has the same ids as the column ``key`` of ``docs``. Ids must tell rows apart:
+    rows that share one are taken equally often, by the largest of their copies.
     """
     per_id = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")).alias("m")
-    repeated = docs.alias("d").join(per_id, F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")))
+    repeated = docs.alias("d").join(per_id, F.col(f"d.{key}").eqNullSafe(F.col("m.doc_id")))
     return repeated.select("d.*", F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int"))).alias("__copy")).drop("__copy")
 
 

@@ -64,12 +64,16 @@ def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passage = bag[doc] + in_doc // PASSAGE_WORDS
     first = np.flatnonzero(np.diff(passage, prepend=-1))
     full = passage[first]
-    begin, size = words.start[first], np.bincount(passage, minlength=bag[-1])[full]
+    size = np.bincount(passage, minlength=bag[-1])[full]
+    # A passage lasts until the next one's first word or the end of its text; the first one starts with the text.
+    begin = np.empty(bag[-1], np.int64)
+    begin[full] = words.start[first]
+    begin[bag[:-1]] = offsets[:-1]
     length = np.diff(np.append(begin, len(data)))
-    where = np.repeat(np.arange(len(full)), length)
-    classes = np.bincount(where * _N_CLASSES + _CLASS[data[begin[0] :]], minlength=len(full) * _N_CLASSES)
-    share = classes.reshape(len(full), _N_CLASSES) / length[:, None]
-    lines = np.bincount(where, weights=data[begin[0] :] == 0x0A, minlength=len(full))
+    where = np.repeat(np.arange(bag[-1]), length)
+    classes = np.bincount(where * _N_CLASSES + _CLASS[data], minlength=bag[-1] * _N_CLASSES).reshape(-1, _N_CLASSES)
+    share = classes[full] / length[full, None]
+    lines = np.bincount(where, weights=data == 0x0A, minlength=bag[-1])[full]
     hashes = hash_words(FOLD[data], words)
     by_text = np.lexsort((in_doc, hashes, doc))
     same = (np.diff(hashes[by_text], prepend=np.uint64(0)) == 0) & (np.diff(doc[by_text], prepend=-1) == 0)

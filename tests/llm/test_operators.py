@@ -12,11 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starwright.llm import bpe, exact_dedup, fingerprints, jaccard, language, links, mixing, quality, substrings, toxicity, urls
+from starwright.llm import bpe, exact_dedup, fingerprints, jaccard, language, links, mixing, quality, samples, substrings, toxicity, urls
 from tests.llm.conftest import LONG, ODD, rows, words
 
 
-
 def test_encoding_equals_the_public_tokenizer_and_decodes_back(odd, empty):
     tiktoken = pytest.importorskip("tiktoken")
     if "TOKENIZER_DIR" not in os.environ:
@@ -118,6 +117,30 @@ def test_the_pipeline_drops_copies_by_row(spark):
         assert stage(spark, docs.limit(0), "").columns == docs.columns
 
 
+def test_the_pipeline_mixes_by_row(spark):
+    # Made up: half of the rows have no id, and some have no source or text.
+    made = [(i if i % 2 else None, "w " * (i % 50 + 1) if i % 97 else None, "ab"[i % 3 == 0] if i % 11 else None) for i in range(1200)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    taken = mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0]
+    assert mixed.columns == docs.columns and taken == pytest.approx(1.5 * sum(len(words(t)) for _, t, _ in made), rel=0.03)
+
+
+def test_the_pipeline_as_a_whole(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs, _, _ = _labelled(spark, [("en", "thesaond", ""), ("de", "schtieru", "")], 200)
+    docs = docs.select("doc_id", "text", F.col("label").alias("lang"), F.lit("web").alias("source"))
+    odd_rows = [(1, "1 2 3 !", "en", None), (2, None, None, "web"), (None, "the same soot and sand " * 4, "en", "web"), (None, "the same soot and sand " * 4, "en", "web")]
+    docs.unionByName(spark.createDataFrame(odd_rows, "doc_id long, text string, lang string, source string")).write.parquet(f"{tmp_path}/some/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    found = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    kept = {r["doc_id"] for r in found}
+    assert kept - {None} <= set(texts) and len(kept) > 150 and all(r["n_tokens"] > 0 for r in found)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     assert rows(links.components(chain), "doc_id", "component_id") == sorted(
@@ -202,13 +225,13 @@ def _labelled(spark, kinds, n=300):
 
 def test_languages_are_told_apart(spark, odd, empty):
     docs, known, held = _labelled(spark, [("en", "thesaond", ""), ("de", "schtieru", ""), ("fr", "queloai\u00e9", "")])
-    model = language.fit(docs, known)
+    model = language.fit(docs.join(known.select("doc_id"), "doc_id"))
     found = {r["doc_id"]: r for r in language.predict(docs, model).collect()}
     assert sum(found[i]["lang_pred"] == label for i, label in held.items()) >= 0.97 * len(held)
     told = {r["doc_id"]: r["lang_pred"] for r in language.predict(odd, model).collect()}
     assert {i for i, name in told.items() if name == "und"} == {2, 3, 5, 11}
     assert language.keep_known(odd, model, 0.0).columns == odd.columns
-    assert {r["lang_pred"] for r in language.predict(odd, language.fit(empty, empty.select("doc_id", F.col("lang").alias("label")))).collect()} == {"und"}
+    assert {r["lang_pred"] for r in language.predict(odd, language.fit(empty.select("doc_id", "text", F.col("lang").alias("label")))).collect()} == {"und"}
 
 
 def test_toxic_texts_are_found(spark, odd, empty):
@@ -227,3 +250,23 @@ def test_poor_texts_score_low(spark, odd, empty):
     assert sum((found[i] >= quality.THRESHOLD) == (label == "1") for i, label in held.items()) >= 0.97 * len(held)
     assert all(0 <= r["score"] <= 1 for r in quality.score(odd, model).collect())
     assert quality.score(empty, quality.fit(empty, known.limit(0))).count() == 0
+
+
+def test_quality_depends_on_the_text_alone(spark):
+    texts = ["a\tb c", "\n" * 300 + "next one", "  lead and trail \n\n", "", None, "w " * 250, "\n", "last"]
+    docs, known, _ = _labelled(spark, [("1", "thesaond", ""), ("0", "th%$#*!&", "")], 60)
+    model = quality.fit(docs, known, rounds=50)
+    made = list(enumerate(texts))
+    whole, turned = ({i: s for i, s in quality.score(spark.createDataFrame(m, "doc_id long, text string").coalesce(1), model).collect()} for m in (made, made[::-1]))
+    alone = {i: quality.score(spark.createDataFrame([(i, t)], "doc_id long, text string"), model).first()["score"] for i, t in made}
+    assert whole == pytest.approx(alone) and turned == pytest.approx(alone)
+
+
+def test_samples_are_bounded_and_reach_rare_labels(spark):
+    # Made up: one id on 300 rows, a text over the limit, nulls, and a label with two texts.
+    made = [(7, "again", "a")] * 300 + [(i, f"text {i}", "a") for i in range(100, 900)] + [(1, "rare", "b"), (2, "rarer", "b"), (3, "x" * 70_000, "b"), (None, "no id", "a"), (4, None, "a"), (5, "no label", None)]
+    rows_ = spark.createDataFrame(made, "doc_id long, text string, label string")
+    found = samples.sample_per_label(rows_, 60).to_pylist()
+    assert {1, 2} <= {r["doc_id"] for r in found} and len(found) <= 60 and not {None, 3, 4, 5} & {r["doc_id"] for r in found}
+    told = samples.labelled_sample(rows_.select("doc_id", "text"), rows_.select("doc_id", "label"), 5000).to_pylist()
+    assert [r["doc_id"] for r in told] == [1, 2, 7, *range(100, 900)]
