@@ -12,6 +12,10 @@ n-gram hashes, which near copies mostly do. Lists that still hold several groups
 compared with a few of their own members, and only nodes that remain apart meet all
 others. A large group of near copies thus costs a few comparisons per member, while no
 link between groups is lost.
+
+Nodes that meet in a list are also compared by parity: ``PARITY_BITS`` bits, of which every
+n-gram of a set flips one. Sets differ in at least as many n-grams as bits, so nodes with too
+many differing bits can't be linked, and the join leaves them out.
 """
 
 from __future__ import annotations
@@ -41,6 +45,8 @@ _FEW_PAIRS = 4
 _SKETCH = 3
 #: About how many members of each open list all its others meet first; every further pass takes this many times more.
 _HUBS = 64
+PARITY_BITS = 512
+_PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +111,7 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
 
 
 class _ShortLists(NamedTuple):
-    """The short lists of a batch: row, n-gram and place (shortest list first); node, size and smallest n-grams of each row."""
+    """The short lists of a batch: row, n-gram and place (shortest list first); node, size, smallest n-grams and parity of each row."""
 
     row: np.ndarray
     grams: np.ndarray
@@ -113,6 +119,14 @@ class _ShortLists(NamedTuple):
     node: np.ndarray
     size: np.ndarray
     sketch: np.ndarray
+    parity: np.ndarray
+
+
+def _parity(row: np.ndarray, grams: np.ndarray, rows: int) -> np.ndarray:
+    """Per row, ``PARITY_BITS`` bits in 64-bit numbers: whether an odd number of its n-grams flips each bit."""
+    bit = (mix(grams) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(row * PARITY_BITS + bit, minlength=rows * PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(rows, PARITY_BITS), axis=1).view(np.int64)
 
 
 def _short_lists(batch: pa.RecordBatch, size: int, percent: int, lengths: np.ndarray) -> _ShortLists:
@@ -125,7 +139,7 @@ def _short_lists(batch: pa.RecordBatch, size: int, percent: int, lengths: np.nda
     keep = place < short[row]
     smallest = np.minimum(bounds[:-1, None] + np.arange(_SKETCH), np.maximum(bounds[1:, None] - 1, 0))
     sketch = grams[smallest] if len(grams) else np.zeros((len(count), _SKETCH), np.uint64)
-    return _ShortLists(row[keep], grams[order[keep]], place[keep], node, count, sketch)
+    return _ShortLists(row[keep], grams[order[keep]], place[keep], node, count, sketch, _parity(row, grams, len(count)))
 
 
 def _overlaps(percent: int):
@@ -168,7 +182,7 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
 
 
 def _nodes_with_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``node``, ``size``, ``sketch`` and ``lists`` (n-gram and place) of every node that shares a short list with another."""
+    """``node``, ``size``, ``sketch``, ``lists`` (n-gram and place) and parity of every node that shares a short list with another."""
     lengths = _list_lengths(docs, size)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +202,10 @@ def _nodes_with_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array(found.node[held].view(np.int64)), pa.array(found.size[held], pa.int32()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(held) + 1) * _SKETCH, pa.int32()), pa.array(found.sketch[held].ravel().view(np.int64))),
-                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), entries)], names=["node", "size", "sketch", "lists"])
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), entries), *[pa.array(column) for column in np.ascontiguousarray(found.parity[held].T)]], names=["node", "size", "sketch", "lists", *_PARITY])
 
-    return docs.select("text").mapInArrow(lists, "node long, size int, sketch array<long>, lists array<struct<gram: long, place: int>>").dropDuplicates(["node"])
+    schema = "node long, size int, sketch array<long>, lists array<struct<gram: long, place: int>>, " + ", ".join(f"{name} long" for name in _PARITY)
+    return docs.select("text").mapInArrow(lists, schema).dropDuplicates(["node"])
 
 
 def _first_partners(nodes: DataFrame) -> DataFrame:
@@ -208,6 +223,8 @@ def _partners(members: DataFrame, hubs: int | None, percent: int) -> DataFrame:
             & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
             & (F.col("a.place") < _reach(F.col("a.size"), F.col("b.size"), percent))
             & (F.col("b.place") < _reach(F.col("b.size"), F.col("a.size"), percent)))
+    differing = sum((F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _PARITY), F.lit(0))
+    fits &= (100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
     if hubs is None:
         fits &= F.col("a.node") < F.col("b.node")
     met = a.join(b, fits).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
@@ -237,7 +254,7 @@ def _link_nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     groups = _grouped(_confirm(docs, _first_partners(nodes.df), size, percent))
     hubs = _HUBS
     while True:
-        named = nodes.df.join(groups, "node", "left").select("node", "size", F.coalesce("group", "node").alias("group"), F.inline("lists"))
+        named = nodes.df.join(groups, "node", "left").select("node", "size", F.coalesce("group", "node").alias("group"), *_PARITY, F.inline("lists"))
         early = F.col("place") < _reach(F.col("size"), F.col("size"), percent)
         inside = named.groupBy("gram", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(early.cast("long")).alias("early"))
         apart = inside.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups"), F.sum("early").alias("early"),
