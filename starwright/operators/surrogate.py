@@ -16,8 +16,9 @@ rows spread over several buckets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.session import Staged
@@ -62,3 +63,32 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
     local = F.col(_POS) - F.shiftleft(F.col(_BUCKET).cast("long"), 33)
     numbered = staged.select((offset + local + 1).alias(name), *df.columns)
     return numbered, running
+
+
+class PublishedKeys(NamedTuple):
+    """A table whose rows already have keys, and the highest key that was ever given to one of its rows."""
+
+    rows: DataFrame
+    highest: int
+
+
+def keep_surrogate_keys(df: DataFrame, entity: Sequence[str], order_by: Sequence[Column], name: str,
+                        published: PublishedKeys) -> tuple[DataFrame, int]:
+    """Numbers rows like ``surrogate_key``, but rows of an entity take over the keys that it was published with.
+
+    ``entity`` names the columns that identify it, such as a customer id; it may have several
+    rows. They take its published keys in ascending order; further rows get keys above
+    ``published.highest``, so that no key is used again for something else. Returns the rows,
+    the new column first, and the highest key given so far.
+    """
+    place, taken = "__sk_place", "__sk_taken"
+    within = Window.partitionBy(*entity)
+    placed = df.withColumn(place, F.row_number().over(within.orderBy(*order_by))).alias("r")
+    kept = published.rows.select(*entity, F.col(name).alias(taken), F.row_number().over(within.orderBy(name)).alias(place)).alias("k")
+    same = F.col(f"r.{place}") == F.col(f"k.{place}")
+    for column in entity:
+        same &= F.col(f"r.{column}").eqNullSafe(F.col(f"k.{column}"))
+    matched = Staged(placed.join(kept, same, "left").select("r.*", taken), "matched").df
+    known = matched.where(F.col(taken).isNotNull()).select(F.col(taken).alias(name), *df.columns)
+    new, added = surrogate_key(matched.where(F.col(taken).isNull()).select(*df.columns), order_by, name)
+    return known.unionByName(new.withColumn(name, F.col(name) + published.highest)), published.highest + added

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starwright.functions.cleanse import capitalize, fold_key, prefer_source
 from starwright.operators.dimensional import Lookup, integrate_sources, left_lookup, resolve_keys
 from starwright.operators.rows import current_rows
-from starwright.operators.surrogate import surrogate_key
+from starwright.operators.surrogate import PublishedKeys, keep_surrogate_keys, surrogate_key
 from starwright.plans.silver import ERP_MISSING
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name", "country",
@@ -30,10 +30,21 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 
 @dataclass
 class Dimension:
-    """A numbered dimension and its row count (known exactly from the numbering)."""
+    """A numbered dimension, its row count (at most ``rows``, where known from the numbering) and the highest key given so far."""
 
     frame: DataFrame
     rows: int | None
+    highest_key: int | None = None
+
+
+def _numbered(rows: DataFrame, entity: list[str], order: list[str], key: str, columns: list[str], published: PublishedKeys | None) -> Dimension:
+    """Numbers a dimension's rows in the given order, keeping the keys of entities that are published already."""
+    by = [F.col(c).asc_nulls_first() for c in order]
+    if published is None:
+        numbered, highest = surrogate_key(rows, by, key)
+    else:
+        numbered, highest = keep_surrogate_keys(rows, entity, by, key, published)
+    return Dimension(numbered.select(*columns), highest, highest)
 
 
 def customer_rows(customers: DataFrame, locations: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -64,18 +75,15 @@ def customer_rows(customers: DataFrame, locations: DataFrame, demographics: Data
     )
 
 
-def dim_customers(customers: DataFrame, locations: DataFrame, demographics: DataFrame) -> Dimension:
-    """Customer dimension numbered 1..N by customer id.
+def dim_customers(customers: DataFrame, locations: DataFrame, demographics: DataFrame, published: PublishedKeys | None = None) -> Dimension:
+    """Customer dimension numbered 1..N by customer id; customers in ``published`` keep their keys.
 
     Rows of one id (a customer with two countries or two demographic rows) are
     ordered by country, birth date and gender so numbering is reproducible.
     """
     rows = customer_rows(customers, locations, demographics).drop("crm_gender", "erp_matched")
-    order = [F.col(c).asc_nulls_first() for c in ("customer_id", "country", "birthdate", "gender",
-                                                    "customer_number", "first_name", "last_name",
-                                                    "marital_status", "create_date")]
-    numbered, n = surrogate_key(rows, order, "customer_key")
-    return Dimension(numbered.select(*DIM_CUSTOMER_COLUMNS), n)
+    order = ["customer_id", "country", "birthdate", "gender", "customer_number", "first_name", "last_name", "marital_status", "create_date"]
+    return _numbered(rows, ["customer_id"], order, "customer_key", DIM_CUSTOMER_COLUMNS, published)
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -96,13 +104,14 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> Dimension:
-    """Product dimension numbered 1..N by product number (binary order), then start date."""
+def dim_products(products: DataFrame, categories: DataFrame, published: PublishedKeys | None = None) -> Dimension:
+    """Product dimension numbered 1..N by product number (binary order), then start date.
+
+    Products in ``published`` (one number in one category) keep their keys.
+    """
     rows = product_rows(products, categories)
-    order = [F.col(c).asc_nulls_first() for c in ("product_number", "start_date", "product_id", "category_id",
-                                                    "category", "sub_category", "maintenance")]
-    numbered, n = surrogate_key(rows, order, "product_key")
-    return Dimension(numbered.select(*DIM_PRODUCT_COLUMNS), n)
+    order = ["product_number", "start_date", "product_id", "category_id", "category", "sub_category", "maintenance"]
+    return _numbered(rows, ["category_id", "product_number"], order, "product_key", DIM_PRODUCT_COLUMNS, published)
 
 
 STAR_PRODUCT_ATTRS = ["product_number", "product_name", "category_id", "category", "sub_category", "product_line"]

@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.operators.rows import latest_per_key
+from starwright.operators.surrogate import PublishedKeys
 from starwright.plans import checks, gold
-from starwright.plans.silver import clean_customer_rows, newest_customer_first, silver_customers
+from starwright.plans.silver import clean_customer_rows, newest_customer_first, silver_customers, silver_sales
 from starwright.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from starwright.sources.csv import ParsedSource, read_csv
 from starwright.sources.tables import Catalog, RefreshError
 
 MAX_REJECTED_LINES = 10
+#: Table beside the published dimensions that remembers the highest surrogate key each of them ever had.
+HIGHEST_KEYS = "highest_keys"
+#: Extracts that each delivery continues; the others arrive whole every time.
+CONTINUED_SOURCES = ("crm_cust_info", "crm_prd_info", "crm_sales_details")
 
 
 class TooManyRejectedLines(RuntimeError):
@@ -93,13 +98,22 @@ def stored_warehouse(catalog: Catalog, as_of: datetime.date = DEFAULT_AS_OF) ->
     return Warehouse(stored_tables(catalog, "bronze"), as_of, stored_tables(catalog, "silver"), published)
 
 
-def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
+def published_keys(catalog: Catalog) -> dict[str, PublishedKeys]:
+    """The published dimensions, each with the highest surrogate key it ever had; none before the first build."""
+    if not catalog.exists("gold", HIGHEST_KEYS):
+        return {}
+    return {r["dimension"]: PublishedKeys(catalog.scan_table("gold", r["dimension"]), r["highest_key"])
+            for r in catalog.scan_table("gold", HIGHEST_KEYS).collect()}
+
+
+def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEFAULT_AS_OF, keep_keys: bool = False) -> DataFrame:
     """Publishes both dimensions and the fact from the stored cleaned tables, as one build.
 
     All three are written to staging tables first and swapped in together, so
-    every surrogate key in the fact is a key of the published dimensions.
+    every surrogate key in the fact is a key of the published dimensions. With
+    ``keep_keys``, customers and products keep the keys they were last published with.
     """
-    w = Warehouse.from_cleaned(stored_tables(catalog, "silver"), as_of)
+    w = Warehouse.from_cleaned(stored_tables(catalog, "silver"), as_of, published_keys(catalog) if keep_keys else None)
     catalog.ensure_namespaces(["gold"])
     # Files of the fact are sorted by order date (a per-task sort, no shuffle), so Parquet
     # min/max statistics let date-filtered reads skip row groups.
@@ -111,7 +125,9 @@ def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEF
             objects[name] = plan()
         except Exception as exc:
             raise RefreshError("gold", name, exc) from exc
-    # The three writes are independent (the fact reads the already numbered dimensions),
+    highest = [("dim_customers", w.customers.highest_key), ("dim_products", w.products.highest_key)]
+    objects[HIGHEST_KEYS] = spark.createDataFrame(highest, "dimension STRING, highest_key BIGINT").coalesce(1)
+    # The writes are independent (the fact reads the already numbered dimensions),
     # so they run as concurrent jobs; the swap happens only once all of them succeeded.
     with ThreadPoolExecutor(max_workers=len(objects)) as pool:
         futures = {name: pool.submit(catalog.write_staging, df, "gold", name) for name, df in objects.items()}
@@ -126,10 +142,39 @@ def build_gold(spark: SparkSession, catalog: Catalog, as_of: datetime.date = DEF
             spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise failed
     catalog.swap_in({name: staging for name, (staging, _) in staged.items()}, "gold")
-    report = [(name, rows) for name, (_, rows) in staged.items()]
+    report = [(name, rows) for name, (_, rows) in staged.items() if name in plans]
     return spark.createDataFrame(report, "object_name STRING, row_count BIGINT")
 
 
+def apply_delivery(catalog: Catalog, delivery: Mapping[str, DataFrame], name: str, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
+    """Brings the stored warehouse up to date with a delivery of raw extracts, and reports the published row counts.
+
+    ``delivery`` holds new rows of ``CONTINUED_SOURCES`` and whole copies of other sources; a
+    source that it lacks stays as it is. Each delivery's rows are stored under its ``name``:
+    applying it again replaces them and so changes nothing. Only new order lines are
+    cleaned; customers and products are cleaned anew from all stored versions, as a new
+    version may end an earlier one. Then the star schema is published again from the cleaned
+    tables. Customers and products keep their surrogate keys, and earlier order lines find
+    those that arrived late. Stops at the first failure; applying the delivery again completes it.
+    """
+    catalog.ensure_namespaces()
+    for table, rows in delivery.items():
+        if table in CONTINUED_SOURCES:
+            catalog.replace_part(rows, "bronze", table, "delivery", name)
+        else:
+            catalog.full_refresh(rows, "bronze", table)
+    w = Warehouse({table: catalog.scan_table("bronze", table) for table in delivery}, as_of)
+    builds = {"crm_cust_info": lambda: w.silver_customers, "crm_prd_info": lambda: w.silver_products, "erp_cust_az12": lambda: w.silver_demographics,
+              "erp_loc_a101": lambda: w.silver_locations, "erp_px_cat_g1v2": lambda: w.silver_categories}
+    for table in delivery:
+        if table in builds:
+            catalog.full_refresh(builds[table](), "silver", table)
+        else:
+            lines = w.raw[table].where(F.col("delivery") == name).drop("delivery")
+            catalog.replace_part(silver_sales(lines), "silver", table, "delivery", name)
+    return build_gold(catalog.spark, catalog, as_of, keep_keys=True)
+
+
 def refresh_warehouse(spark: SparkSession, source_paths: Mapping[str, str], catalog: Catalog,
                       as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
     """Runs raw, cleaned and business layers in order from the source files.

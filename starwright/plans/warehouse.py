@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright import schemas
+from starwright.operators.surrogate import PublishedKeys
 from starwright.plans import gold, silver
 
 DEFAULT_AS_OF = datetime.date(2026, 1, 1)
@@ -30,18 +31,22 @@ class Warehouse:
     """
 
     def __init__(self, raw: dict[str, DataFrame] | None = None, as_of: datetime.date = DEFAULT_AS_OF,
-                 cleaned: dict[str, DataFrame] | None = None, published: dict[str, DataFrame] | None = None):
+                 cleaned: dict[str, DataFrame] | None = None, published: dict[str, DataFrame] | None = None,
+                 keys: dict[str, PublishedKeys] | None = None):
         self.raw = raw or {}
         self.as_of = as_of
         # Stored cleaned tables, by source name, used in place of rebuilding them from raw.
         self.cleaned = cleaned or {}
         # Stored gold tables (dim_customers, dim_products, fact_sales), used in place of a new build.
         self.published = published or {}
+        # Dimensions published earlier, whose surrogate keys a new build keeps.
+        self.keys = keys or {}
 
     @classmethod
-    def from_cleaned(cls, cleaned: dict[str, DataFrame], as_of: datetime.date = DEFAULT_AS_OF) -> Warehouse:
+    def from_cleaned(cls, cleaned: dict[str, DataFrame], as_of: datetime.date = DEFAULT_AS_OF,
+                     keys: dict[str, PublishedKeys] | None = None) -> Warehouse:
         """A warehouse whose business layer is built from already stored cleaned tables."""
-        return cls(None, as_of, cleaned)
+        return cls(None, as_of, cleaned, keys=keys)
 
     @property
     def spark(self) -> SparkSession:
@@ -102,13 +107,13 @@ class Warehouse:
     def customers(self) -> gold.Dimension:
         if "dim_customers" in self.published:
             return gold.Dimension(self.published["dim_customers"], None)
-        return gold.dim_customers(self.silver_customers, self.silver_locations, self.silver_demographics)
+        return gold.dim_customers(self.silver_customers, self.silver_locations, self.silver_demographics, self.keys.get("dim_customers"))
 
     @cached_property
     def products(self) -> gold.Dimension:
         if "dim_products" in self.published:
             return gold.Dimension(self.published["dim_products"], None)
-        return gold.dim_products(self.silver_products, self.silver_categories)
+        return gold.dim_products(self.silver_products, self.silver_categories, self.keys.get("dim_products"))
 
     @property
     def dim_customers(self) -> DataFrame:

@@ -115,6 +115,21 @@ class Catalog:
             raise RefreshError(layer, table, exc) from exc
         return rows
 
+    def replace_part(self, df: DataFrame, layer: str, table: str, part: str, value: str) -> None:
+        """Stores ``df`` as the rows of ``table`` whose column ``part`` is ``value``, in place of those it had.
+
+        The table is partitioned by ``part``; no other rows are read or written.
+        """
+        name = self.qualified(layer, table)
+        try:
+            if self.exists(layer, table):
+                quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({part} = '{quoted}') SELECT * FROM {{rows}}", rows=df)
+            else:
+                df.withColumn(part, F.lit(value)).write.format("parquet").partitionBy(part).saveAsTable(name)
+        except Exception as exc:
+            raise RefreshError(layer, table, exc) from exc
+
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Names a query for SQL in this session; it is evaluated on each read."""
         df.createOrReplaceTempView(name)
