@@ -13,13 +13,20 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.cleanse import fold_key, whole_years_between
+from starwright.functions.cleanse import fold_key, int_to_date, whole_years_between
+from starwright.operators.dimensional import Lookup, resolve_keys
+from starwright.operators.pairs import frequent_pairs
+from starwright.operators.ranks import share_borders, share_score
 from starwright.operators.surrogate import surrogate_key
 from starwright.plans.warehouse import Warehouse
 
 
+def _year_of(c: Column) -> Column:
+    return F.year(c).cast("int")
+
+
 def _year(c: str) -> Column:
-    return F.year(F.col(c)).cast("int")
+    return _year_of(F.col(c))
 
 
 def _month(c: str) -> Column:
@@ -436,3 +443,70 @@ def customer_lifetime_value(w: Warehouse) -> DataFrame:
     return out.select("cohort_year", "customers", "revenue",
                       (F.col("revenue") / F.col("customers")).alias("revenue_per_customer"),
                       (F.col("revenue") / F.col("orders")).alias("avg_order_value"))
+
+
+#: Orders that must hold two products together before the pair counts.
+LEAST_PAIR_ORDERS = 5
+
+
+def products_bought_together(w: Warehouse) -> DataFrame:
+    """Pairs of products that at least ``LEAST_PAIR_ORDERS`` orders hold together, for placement and offers.
+
+    Product numbers compare ignoring letter case and trailing spaces, and an order holds a
+    product once. ``lift`` is how many times more often the two meet than if orders held them
+    independently of each other.
+    """
+    lines = w.silver_sales.select("sls_ord_num", fold_key("sls_prd_key").alias("product"))
+    pairs = frequent_pairs(lines, "sls_ord_num", "product", LEAST_PAIR_ORDERS)
+    by_chance = F.col("groups_a").cast("double") * F.col("groups_b")
+    return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("pair_groups").alias("pair_orders"),
+                        F.col("groups_a").alias("orders_a"), F.col("groups_b").alias("orders_b"),
+                        (F.col("pair_groups").cast("double") * F.col("all_groups") / by_chance).alias("lift"))
+
+
+def customer_segments_fixed(w: Warehouse) -> DataFrame:
+    """Customers rated 1 to 3 by their latest order date, number of orders and revenue, each in thirds of all buyers.
+
+    A score is 1 plus the whole thirds of customers that are strictly lower, so equal values
+    share it; a missing date is lower than any. ``segment`` joins the three scores, '333' being
+    the recent, frequent and valuable customers. Every order line counts once.
+    """
+    per_order = _own_lines(w).groupBy("customer_id", "order_number").agg(F.sum("sales_amount").alias("amount"), F.max("order_date").alias("order_date"))
+    summary = per_order.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count("order_number").alias("order_count"), _sum_or_zero("amount").alias("revenue"))
+    rated = summary.withColumn("last_day", F.unix_date("last_order_date"))
+    measures = {"recency_score": "last_day", "frequency_score": "order_count", "monetary_score": "revenue"}
+    borders = share_borders(rated, list(measures.values()), 3)
+    scores = [share_score(F.col(c), borders[c]).alias(name) for name, c in measures.items()]
+    return rated.select("customer_id", "last_order_date", "order_count", "revenue", *scores).withColumn("segment", F.concat(*measures))
+
+
+def reconcile_sales_revenue(w: Warehouse) -> DataFrame:
+    """Ties the fact's revenue to the raw order lines, per year of the cleaned order date.
+
+    What lies between them is explained by two causes: amounts repaired in cleansing, and
+    lines that the joins repeat because several dimension rows match. Repeats are worked out
+    from the number of dimension rows per key, without joining any row; fact rows and
+    amount come from the fact itself. ``unexplained`` is 0 unless the fact was built wrongly.
+    """
+    def per_year(df: DataFrame, **sums: Column) -> DataFrame:
+        named = {c: F.coalesce(sums[c], F.lit(0)).cast("bigint") if c in sums else F.lit(0).cast("bigint") for c in parts}
+        return df.select("order_year", *[value.alias(c) for c, value in named.items()])
+
+    parts = ["raw_lines", "raw_amount", "clean_amount", "product_repeats", "customer_repeats", "fact_rows", "fact_amount"]
+    raw = w.raw["crm_sales_details"].groupBy(_year_of(int_to_date("sls_order_dt")).alias("order_year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sls_sales").alias("amount"))
+    sums = w.silver_sales.groupBy(_year("sls_order_dt").alias("order_year"), fold_key("sls_prd_key").alias("product"), F.col("sls_cust_id").alias("customer")).agg(
+        F.sum("sls_sales").alias("amount"))
+    products = w.dim_products.groupBy(fold_key("product_number").alias("number")).agg(F.count(F.lit(1)).alias("p"))
+    customers = w.dim_customers.groupBy(F.col("customer_id").alias("id")).agg(F.count(F.lit(1)).alias("c"))
+    matched = resolve_keys(sums, [Lookup(products, None, "product", "number"), Lookup(customers, None, "customer", "id")])
+    p, c, amount = F.coalesce("p", F.lit(1)), F.coalesce("c", F.lit(1)), F.col("amount")
+    fact = w.fact_sales.groupBy(_year("order_date").alias("order_year")).agg(F.count(F.lit(1)).alias("n"), F.sum("sales_amount").alias("amount"))
+    together = (per_year(raw, raw_lines=F.col("n"), raw_amount=amount)
+                .unionByName(per_year(matched, clean_amount=amount, product_repeats=amount * (p - 1), customer_repeats=amount * p * (c - 1)))
+                .unionByName(per_year(fact, fact_rows=F.col("n"), fact_amount=amount)))
+    total = together.groupBy("order_year").agg(*[F.sum(x).alias(x) for x in parts])
+    return total.select("order_year", "raw_lines", "raw_amount", (F.col("clean_amount") - F.col("raw_amount")).alias("repair_change"),
+                        "product_repeats", "customer_repeats", "fact_rows", "fact_amount",
+                        (F.col("fact_amount") - F.col("clean_amount") - F.col("product_repeats") - F.col("customer_repeats")).alias("unexplained"))

@@ -77,6 +77,9 @@ customer_segments = _over_dir(reports.customer_segments)
 number_sales_lines = _over_dir(reports.number_sales_lines)
 product_price_history = _over_dir(reports.product_price_history)
 customer_lifetime_value = _over_dir(reports.customer_lifetime_value)
+products_bought_together = _over_dir(reports.products_bought_together)
+customer_segments_fixed = _over_dir(reports.customer_segments_fixed)
+reconcile_sales_revenue = _over_dir(reports.reconcile_sales_revenue)
 
 # checks and profiles
 check_customer_ids = _over_dir(checks.check_customer_ids)
