@@ -92,6 +92,11 @@ def stored_tables(catalog: Catalog, layer: str) -> dict[str, DataFrame]:
     return {name: catalog.scan_table(layer, name) for name in schemas.SOURCES}
 
 
+def published_star(catalog: Catalog, as_of: datetime.date = DEFAULT_AS_OF) -> Warehouse:
+    """A warehouse that knows the published business tables only."""
+    return Warehouse(None, as_of, published={name: catalog.scan_table("gold", name) for name in gold.GOLD_OBJECTS})
+
+
 def stored_warehouse(catalog: Catalog, as_of: datetime.date = DEFAULT_AS_OF) -> Warehouse:
     """A warehouse over the stored layers: raw, cleaned and published tables, nothing rebuilt."""
     published = {name: catalog.scan_table("gold", name) for name in gold.GOLD_OBJECTS}

@@ -510,3 +510,15 @@ def reconcile_sales_revenue(w: Warehouse) -> DataFrame:
     return total.select("order_year", "raw_lines", "raw_amount", (F.col("clean_amount") - F.col("raw_amount")).alias("repair_change"),
                         "product_repeats", "customer_repeats", "fact_rows", "fact_amount",
                         (F.col("fact_amount") - F.col("clean_amount") - F.col("product_repeats") - F.col("customer_repeats")).alias("unexplained"))
+
+
+def stored_star_reports(w: Warehouse) -> DataFrame:
+    """The monthly sales trend and the customer summary in one table, told apart by ``report``.
+
+    Meant for a warehouse over stored business tables, which both reports read as they are.
+    """
+    trend = monthly_sales_trend(w).withColumn("report", F.lit("monthly_sales_trend"))
+    customers = customer_sales_summary(w).withColumn("report", F.lit("customer_sales_summary"))
+    return trend.unionByName(customers, allowMissingColumns=True).select(
+        "report", "order_month", "customer_id", "revenue", "quantity", "order_count", "customer_count", "line_count",
+        "first_order_date", "last_order_date", "recency_days")

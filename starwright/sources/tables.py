@@ -130,6 +130,10 @@ class Catalog:
         except Exception as exc:
             raise RefreshError(layer, table, exc) from exc
 
+    def replace_view(self, layer: str, name: str, query: str) -> None:
+        """Stores ``query`` as a view in the metastore, where every session finds it; it is evaluated on each read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
+
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Names a query for SQL in this session; it is evaluated on each read."""
         df.createOrReplaceTempView(name)
