@@ -125,9 +125,13 @@ def star_rows(sales: DataFrame, products: Dimension, customers: Dimension) -> Da
     key (ignoring case and trailing spaces) and every customer row with its
     customer id; no match keeps the line with nulls. Dimensions within the
     broadcast bound are broadcast; larger ones are shuffle-joined with hot keys
-    (a best seller, a placeholder customer, null ids) salted across tasks.
+    (a best seller, a placeholder customer, null ids) salted across tasks. A
+    dimension that isn't numbered gives no surrogate key.
     """
-    p = products.frame.select(fold_key("product_number").alias("__p_key"), "product_key", *STAR_PRODUCT_ATTRS)
+    def with_key(dimension: DataFrame, key: str, attributes: list[str]) -> list[str]:
+        return [key, *attributes] if key in dimension.columns else attributes
+
+    p = products.frame.select(fold_key("product_number").alias("__p_key"), *with_key(products.frame, "product_key", STAR_PRODUCT_ATTRS))
     s = sales.select(
         F.col("sls_ord_num").alias("order_number"),
         fold_key("sls_prd_key").alias("__s_pkey"),
@@ -139,9 +143,9 @@ def star_rows(sales: DataFrame, products: Dimension, customers: Dimension) -> Da
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    c = customers.frame.select(F.col("customer_id").alias("__c_id"), "customer_key", *STAR_CUSTOMER_ATTRS)
+    c = customers.frame.select(F.col("customer_id").alias("__c_id"), *with_key(customers.frame, "customer_key", STAR_CUSTOMER_ATTRS))
     joined = resolve_keys(s, [Lookup(p, products.rows, "__s_pkey", "__p_key"), Lookup(c, customers.rows, "__s_cid", "__c_id")])
-    return joined.select(*FACT_COLUMNS, *STAR_PRODUCT_ATTRS, *STAR_CUSTOMER_ATTRS)
+    return joined.select(*[x for x in FACT_COLUMNS if x in joined.columns], *STAR_PRODUCT_ATTRS, *STAR_CUSTOMER_ATTRS)
 
 
 def star_from_fact(fact: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:

@@ -58,7 +58,7 @@ def revenue_by_category_year(w: Warehouse) -> DataFrame:
 
 def monthly_sales_trend(w: Warehouse) -> DataFrame:
     """Revenue, quantity, distinct orders and customers per calendar month of order date."""
-    return w.star.groupBy(_month("order_date").alias("order_month")).agg(
+    return w.sales_rows.groupBy(_month("order_date").alias("order_month")).agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.countDistinct("order_number").alias("order_count"),
@@ -83,7 +83,7 @@ def running_revenue_by_month(w: Warehouse) -> DataFrame:
 
 def customer_sales_summary(w: Warehouse) -> DataFrame:
     """Per customer: orders, lines, quantity, revenue, first and last order dates and recency."""
-    rows = w.star.filter(F.col("customer_id").isNotNull())
+    rows = w.sales_rows.filter(F.col("customer_id").isNotNull())
     out = rows.groupBy("customer_id").agg(
         F.countDistinct("order_number").alias("order_count"),
         F.count(F.lit(1)).alias("line_count"),
@@ -125,7 +125,7 @@ def top_products_by_category(w: Warehouse, k: int = 3) -> DataFrame:
 
 def top_customers_by_country(w: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest revenue in each country, ties included."""
-    per_customer = (w.star.filter(F.col("customer_id").isNotNull())
+    per_customer = (w.sales_rows.filter(F.col("customer_id").isNotNull())
                     .groupBy("country", "customer_id")
                     .agg(_sum_or_zero("sales_amount").alias("revenue")))
     return _top_by_rank(per_customer, "country", "revenue", k).select("country", "customer_id", "revenue", "rank")
@@ -137,7 +137,7 @@ def category_revenue_share(w: Warehouse) -> DataFrame:
     The share's denominator is a window over the per-category aggregate, a
     table bounded by the category lookup.
     """
-    per_cat = w.star.groupBy("category").agg(_sum_or_zero("sales_amount").alias("revenue"))
+    per_cat = w.sales_rows.groupBy("category").agg(_sum_or_zero("sales_amount").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return per_cat.select("category", "revenue",
                           F.when(total != 0, F.col("revenue") / total).alias("revenue_share"))
@@ -145,7 +145,7 @@ def category_revenue_share(w: Warehouse) -> DataFrame:
 
 def yearly_category_growth(w: Warehouse) -> DataFrame:
     """Revenue per category and order year, with the prior year's revenue and the relative change."""
-    yearly = (w.star.filter(F.col("order_date").isNotNull())
+    yearly = (w.sales_rows.filter(F.col("order_date").isNotNull())
               .groupBy("category", _year("order_date").alias("order_year"))
               .agg(_sum_or_zero("sales_amount").alias("revenue")))
     win = Window.partitionBy("category").orderBy("order_year")
@@ -168,7 +168,7 @@ def order_summary(w: Warehouse) -> DataFrame:
 
 def sales_by_country_year(w: Warehouse) -> DataFrame:
     """Revenue, orders and customers per customer country and order year."""
-    return w.star.groupBy("country", _year("order_date").alias("order_year")).agg(
+    return w.sales_rows.groupBy("country", _year("order_date").alias("order_year")).agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.countDistinct("order_number").alias("order_count"),
         F.countDistinct("customer_id").alias("customer_count"),
@@ -177,7 +177,7 @@ def sales_by_country_year(w: Warehouse) -> DataFrame:
 
 def sales_by_product_line_year(w: Warehouse) -> DataFrame:
     """Revenue, quantity and fact rows per product line and order year."""
-    return w.star.groupBy("product_line", _year("order_date").alias("order_year")).agg(
+    return w.sales_rows.groupBy("product_line", _year("order_date").alias("order_year")).agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.count(F.lit(1)).alias("line_count"),
@@ -186,7 +186,7 @@ def sales_by_product_line_year(w: Warehouse) -> DataFrame:
 
 def _customer_years(w: Warehouse) -> DataFrame:
     """Distinct (customer_id, order_year) pairs with each customer's first order year."""
-    pairs = (w.star.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    pairs = (w.sales_rows.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
              .select("customer_id", _year("order_date").alias("order_year")).distinct())
     # At most one row per customer and year, so each window partition is small.
     return pairs.withColumn("cohort_year", F.min("order_year").over(Window.partitionBy("customer_id")))
@@ -194,7 +194,7 @@ def _customer_years(w: Warehouse) -> DataFrame:
 
 def new_customers_by_year(w: Warehouse) -> DataFrame:
     """Number of customers whose first dated order falls in each year."""
-    firsts = (w.star.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    firsts = (w.sales_rows.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .groupBy("customer_id").agg(F.min("order_date").alias("first_date")))
     return firsts.groupBy(_year("first_date").alias("first_year")).agg(F.count(F.lit(1)).alias("new_customers"))
 
@@ -213,7 +213,7 @@ def sales_by_age_band(w: Warehouse) -> DataFrame:
     """Revenue, customers and rows by ten-year age band at the warehouse's as-of date."""
     age = whole_years_between(F.col("birthdate"), F.lit(w.as_of))
     band = (F.floor(age / 10) * 10).cast("int")
-    return w.star.groupBy(band.alias("age_band")).agg(
+    return w.sales_rows.groupBy(band.alias("age_band")).agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.countDistinct("customer_id").alias("customer_count"),
         F.count(F.lit(1)).alias("line_count"),
@@ -222,7 +222,7 @@ def sales_by_age_band(w: Warehouse) -> DataFrame:
 
 def sales_by_gender_marital(w: Warehouse) -> DataFrame:
     """Revenue, customers and rows per customer gender and marital status."""
-    return w.star.groupBy("gender", "marital_status").agg(
+    return w.sales_rows.groupBy("gender", "marital_status").agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.countDistinct("customer_id").alias("customer_count"),
         F.count(F.lit(1)).alias("line_count"),
@@ -248,7 +248,7 @@ def revenue_rollup_country_category(w: Warehouse) -> DataFrame:
     ``level`` tells a null group apart from a subtotal: 2 per pair, 1 per
     country, 0 for the grand total.
     """
-    out = w.star.rollup("country", "category").agg(
+    out = w.sales_rows.rollup("country", "category").agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.count(F.lit(1)).alias("line_count"),
         F.grouping_id().alias("__gid"),
@@ -269,7 +269,7 @@ def product_cost_changes(w: Warehouse) -> DataFrame:
 
 def approx_customers_by_month(w: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers (HyperLogLog++) and exact fact rows per order month."""
-    return w.star.groupBy(_month("order_date").alias("order_month")).agg(
+    return w.sales_rows.groupBy(_month("order_date").alias("order_month")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
         F.count(F.lit(1)).alias("line_count"),
     )

@@ -129,6 +129,14 @@ class Warehouse:
             return gold.star_from_fact(self.published["fact_sales"], self.products, self.customers)
         return gold.star_rows(self.silver_sales, self.products, self.customers)
 
+    @cached_property
+    def sales_rows(self) -> DataFrame:
+        """The star rows for reports that need no surrogate keys, so that neither dimension has to be numbered for them."""
+        if "fact_sales" in self.published or "star" in self.__dict__:
+            return self.star
+        products, customers = gold.Dimension(self.current_products, None), gold.Dimension(self.customer_rows, None)
+        return gold.star_rows(self.silver_sales, products, customers)
+
     @property
     def current_products(self) -> DataFrame:
         """Attributes of the current products, without surrogate keys unless the dimension is stored."""

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from starwright.plans import runs
+from starwright.plans import gold, runs
 from tests.conftest import data_dir
 
 LAZY_QUERIES = [
@@ -92,3 +92,9 @@ def test_stored_fact_date_filter_reaches_the_scan(spark, scratch):
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "price" not in schema and "customer_key" not in schema
+
+
+@pytest.mark.parametrize("name", ["monthly_sales_trend", "sales_by_country_year", "approx_customers_by_month"])
+def test_reports_without_surrogate_keys_number_no_dimension(spark, monkeypatch, name):
+    monkeypatch.setattr(gold, "surrogate_key", None)
+    assert getattr(runs, name)(spark, str(data_dir() / "sf0.001")).count()
