@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import capitalize, fold_key, prefer_source
 from starwright.operators.dimensional import Lookup, integrate_sources, left_lookup, resolve_keys
-from starwright.operators.rows import current_rows
+from starwright.operators.rows import current_rows, project_rename
 from starwright.operators.surrogate import PublishedKeys, keep_surrogate_keys, surrogate_key
 from starwright.plans.silver import ERP_MISSING
 
@@ -90,18 +90,9 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, before numbering."""
     cur = current_rows(products, "prd_end_dt")
     wide = left_lookup(cur, categories, ("cat_id", "id"), ["cat", "subcat", "maintenance"])
-    return wide.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("sub_category"),
-        "maintenance",
-        F.col("prd_cost").alias("product_cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
+    return project_rename(wide, {
+        "product_id": "prd_id", "product_number": "prd_key", "product_name": "prd_nm", "category_id": "cat_id", "category": "cat",
+        "sub_category": "subcat", "maintenance": "maintenance", "product_cost": "prd_cost", "product_line": "prd_line", "start_date": "prd_start_dt"})
 
 
 def dim_products(products: DataFrame, categories: DataFrame, published: PublishedKeys | None = None) -> Dimension:

@@ -52,7 +52,7 @@ def load_bronze(spark: SparkSession, source_paths: Mapping[str, str], catalog: C
     catalog.ensure_namespaces(["bronze"])
     report = []
     for table, schema in schemas.SOURCES.items():
-        started = time.monotonic()
+        started, staging = time.monotonic(), None
         try:
             parsed = read_csv(spark, source_paths[table], schema)
             staging, _ = catalog.write_staging(parsed.frame, "bronze", f"{table}__parsed")
@@ -61,11 +61,13 @@ def load_bronze(spark: SparkSession, source_paths: Mapping[str, str], catalog: C
             if rejected > max_errors:
                 raise TooManyRejectedLines(table, rejected, max_errors)
             loaded = catalog.full_refresh(staged.good_rows(), "bronze", table)
-            spark.sql(f"DROP TABLE IF EXISTS {staging}")
         except RefreshError:
             raise
         except Exception as exc:
             raise RefreshError("bronze", table, exc) from exc
+        finally:
+            if staging:
+                spark.sql(f"DROP TABLE IF EXISTS {staging}")
         report.append((table, loaded, rejected, time.monotonic() - started))
     return spark.createDataFrame(report, "table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, seconds DOUBLE")
 

@@ -22,7 +22,7 @@ from starwright.functions.cleanse import (
     split_key_category,
     split_key_rest,
     strip_prefix,
-    trim_spaces,
+    trim_columns,
     truncate_to_date,
 )
 from starwright.operators.dimensional import validity_ranges
@@ -63,11 +63,11 @@ def newest_customer_first() -> list:
 
 def clean_customer_rows(rows: DataFrame) -> DataFrame:
     """Row-level customer cleansing (names and codes), without deduplication."""
-    return rows.select(
+    return trim_columns(rows, ["cust_firstname", "cust_lastname"]).select(
         "cust_id",
         "cust_key",
-        trim_spaces("cust_firstname").alias("cust_firstname"),
-        trim_spaces("cust_lastname").alias("cust_lastname"),
+        "cust_firstname",
+        "cust_lastname",
         decode_codes("cust_marital_status", MARITAL_STATUS_LABELS, CRM_MISSING).alias("cust_marital_status"),
         decode_codes("cust_gndr", CRM_GENDER_LABELS, CRM_MISSING).alias("cust_gndr"),
         "cust_create_date",
