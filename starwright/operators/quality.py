@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,27 +49,34 @@ def padded(c: str) -> Column:
     return F.coalesce(F.col(c) != F.trim(F.col(c)), F.lit(False))
 
 
+def any_padded(columns: Sequence[str], side: str = "both") -> Column:
+    """True where any listed column has padding on the given side ('both' or 'leading')."""
+    return reduce(or_, [padded(c) if side == "both" else F.coalesce(F.col(c) != F.ltrim(F.col(c)), F.lit(False)) for c in columns])
+
+
 def check_whitespace(df: DataFrame, columns: Sequence[str], side: str = "both") -> DataFrame:
     """Rows in which any listed column has padding on the given side ('both' or 'leading')."""
-    cond = None
-    for c in columns:
-        test = padded(c) if side == "both" else F.coalesce(F.col(c) != F.ltrim(F.col(c)), F.lit(False))
-        cond = test if cond is None else cond | test
-    return df.filter(cond)
+    return df.filter(any_padded(columns, side))
+
+
+def negative(column: str) -> Column:
+    """True where a value is null or below zero."""
+    return F.col(column).isNull() | (F.col(column) < 0)
 
 
 def check_non_negative(df: DataFrame, column: str) -> DataFrame:
     """Rows whose value is null or below zero; zero passes."""
-    return df.filter(F.col(column).isNull() | (F.col(column) < 0))
+    return df.filter(negative(column))
+
+
+def out_of_order(earlier: str, later: Sequence[str]) -> Column:
+    """True where ``earlier`` falls after any of ``later``; false for equal and null dates."""
+    return reduce(or_, [F.coalesce(F.col(earlier) > F.col(c), F.lit(False)) for c in later])
 
 
 def check_date_order(df: DataFrame, earlier: str, later: Sequence[str]) -> DataFrame:
     """Rows in which ``earlier`` falls after any of ``later``; equal and null dates pass."""
-    cond = None
-    for c in later:
-        test = F.coalesce(F.col(earlier) > F.col(c), F.lit(False))
-        cond = test if cond is None else cond | test
-    return df.filter(cond)
+    return df.filter(out_of_order(earlier, later))
 
 
 def check_int_dates(df: DataFrame, column: str, lo: int = 19000101, hi: int = 20500101) -> DataFrame:
@@ -75,18 +85,26 @@ def check_int_dates(df: DataFrame, column: str, lo: int = 19000101, hi: int = 20
     return df.filter(~c.between(lo, hi)).select(F.nullif(c, F.lit(0)).alias(column))
 
 
+def bad_amounts(amount: str, qty: str, price: str) -> Column:
+    """True where amount, quantity and price are inconsistent, null or not positive."""
+    a, q, p = F.col(amount), F.col(qty), F.col(price)
+    return (a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
+            | F.coalesce(a != q * p, F.lit(False)))
+
+
 def check_amounts(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Distinct (amount, quantity, price) triples that are inconsistent, null or not positive, sorted."""
-    a, q, p = F.col(amount), F.col(qty), F.col(price)
-    bad = (a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
-           | F.coalesce(a != q * p, F.lit(False)))
-    return sort_rows(df.filter(bad).select(amount, qty, price).distinct(), [amount, qty, price])
+    return sort_rows(df.filter(bad_amounts(amount, qty, price)).select(amount, qty, price).distinct(), [amount, qty, price])
+
+
+def outside(column: str, lo: datetime.date, hi: datetime.date) -> Column:
+    """True where a date lies before ``lo`` or after ``hi``."""
+    return (F.col(column) < F.lit(lo)) | (F.col(column) > F.lit(hi))
 
 
 def check_date_range(df: DataFrame, column: str, lo: datetime.date, hi: datetime.date) -> DataFrame:
     """Distinct dates before ``lo`` or after ``hi``; null passes."""
-    c = F.col(column)
-    return df.filter((c < F.lit(lo)) | (c > F.lit(hi))).select(column).distinct()
+    return df.filter(outside(column, lo, hi)).select(column).distinct()
 
 
 def profile_domain(df: DataFrame, column: str, sort: bool = False) -> DataFrame:
@@ -115,3 +133,42 @@ def check_orphans(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str,
         missing = test if missing is None else missing | test
     flags = [f"__orph_m{i}" for i in range(len(lookups))]
     return out.filter(missing).drop(*flags)
+
+
+class Rule(NamedTuple):
+    """A check that one row, or the count of one value, decides; several of them share a scan in ``find_all``.
+
+    Shows ``columns`` of the rows that meet ``where`` (None: all rows): each such row, or
+    with ``distinct`` each different value once. ``repeated`` names a count column instead:
+    then a value is shown, with its count, if it is on several rows or null.
+    """
+
+    name: str
+    columns: Sequence[str]
+    where: Column | None = None
+    distinct: bool = False
+    repeated: str | None = None
+
+
+def find_all(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Applies all rules in one scan of ``df``, and returns what they show.
+
+    Each row has ``check_name``, ``found_rows`` (how many rows of ``df`` it stands for) and
+    the columns that any rule shows, null where its own rule doesn't. Values are counted before
+    they are shuffled.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    shown = [c for c in df.columns if any(c in r.columns for r in rules)]
+
+    def finding(rule: Rule) -> Column:
+        values = [(F.col(c) if c in rule.columns else F.lit(None).cast(types[c])).alias(c) for c in shown]
+        each_row = F.lit(None).cast("long") if rule.distinct or rule.repeated else F.col("__row")
+        found = F.struct(F.lit(rule.name).alias("check_name"), *values, each_row.alias("__row"))
+        return found if rule.where is None else F.when(rule.where, found)
+
+    numbered = df.withColumn("__row", F.monotonically_increasing_id())
+    found = numbered.select(F.inline(F.array_compact(F.array(*map(finding, rules)))))
+    counted = found.groupBy("check_name", *shown, "__row").agg(F.count(F.lit(1)).alias("found_rows"))
+    single = [(F.col("check_name") == r.name) & (F.col("found_rows") == 1) & reduce(and_, [F.col(c).isNotNull() for c in r.columns])
+              for r in rules if r.repeated]
+    return (counted.where(~reduce(or_, single)) if single else counted).select("check_name", "found_rows", *shown)

@@ -191,3 +191,28 @@ QUALITY_CHECKS = [
     ("check_dim_product_keys", check_dim_product_keys, False),
     ("check_fact_orphans", check_fact_orphans, False),
 ]
+
+
+def shared_scans(w: Warehouse) -> dict[str, tuple[DataFrame, list[q.Rule]]]:
+    """The standing checks of every cleaned table that has several, as rules that share one scan of it."""
+    return {
+        "customers": (w.silver_customers, [
+            q.Rule("check_customer_ids", ["cust_id"], repeated="row_count"),
+            q.Rule("check_customer_key_padding", ["cust_id", "cust_key"], q.any_padded(["cust_key"])),
+            q.Rule("profile_marital_status", ["cust_marital_status"], distinct=True)]),
+        "products": (w.silver_products, [
+            q.Rule("check_product_ids", ["prd_id"], repeated="row_count"),
+            q.Rule("check_product_name_padding", ["prd_id", "prd_nm"], q.any_padded(["prd_nm"])),
+            q.Rule("check_product_costs", ["prd_id", "prd_cost"], q.negative("prd_cost")),
+            q.Rule("profile_product_lines", ["prd_line"], distinct=True),
+            q.Rule("check_product_date_order", w.silver_products.columns, q.out_of_order("prd_start_dt", ["prd_end_dt"]))]),
+        "sales": (w.silver_sales, [
+            q.Rule("check_sales_date_order", w.silver_sales.columns, q.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])),
+            q.Rule("check_sales_amounts", ["sls_sales", "sls_quantity", "sls_price"], q.bad_amounts("sls_sales", "sls_quantity", "sls_price"), distinct=True)]),
+        "demographics": (w.silver_demographics, [
+            q.Rule("check_birth_dates", ["bdate"], q.outside("bdate", EARLIEST_BIRTH_DATE, w.as_of), distinct=True),
+            q.Rule("profile_genders", ["gen"], distinct=True)]),
+        "categories": (w.silver_categories, [
+            q.Rule("check_category_padding", w.silver_categories.columns, q.any_padded(["cat", "subcat", "maintenance"])),
+            q.Rule("profile_maintenance", ["maintenance"], distinct=True)]),
+    }

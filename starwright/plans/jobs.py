@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
+from starwright.operators.quality import find_all
 from starwright.operators.rows import latest_per_key
 from starwright.operators.surrogate import PublishedKeys
 from starwright.plans import checks, gold
@@ -200,27 +201,40 @@ def refresh_warehouse(spark: SparkSession, source_paths: Mapping[str, str], cata
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
 
-def quality_report(w: Warehouse, catalog: Catalog, layer: str = "quality", parallel_checks: int = 4) -> DataFrame:
-    """Runs the nineteen standing checks, keeps each check's rows as a table, and summarises them.
+def quality_report(w: Warehouse, catalog: Catalog, layer: str = "quality", parallel_scans: int = 4) -> DataFrame:
+    """Runs the nineteen standing checks, keeps each check's rows under its name, and summarises them.
 
     ``status`` is 'review' for value profiles, else 'pass' when the check
-    returned no rows and 'fail' otherwise. The checks are independent, so up
-    to ``parallel_checks`` of them run as concurrent Spark jobs.
+    returned no rows and 'fail' otherwise. Checks of one cleaned table share a single scan
+    of it: their rows lie in one table, ``found_in_<table>``, and each check is a view of
+    its own ones. The other checks store a table each. Up to ``parallel_scans`` scans run
+    as concurrent Spark jobs.
     """
     spark = w.spark
     catalog.ensure_namespaces([layer])
     # Build shared inputs (numbered dimensions) once, before the checks fan out.
     w.customers, w.products
-
-    def run(item):
-        number, (name, check, is_profile) = item
-        found = catalog.full_refresh(check(w), layer, name)
-        status = "review" if is_profile else ("pass" if found == 0 else "fail")
-        return number, name, found, status
-
-    items = list(enumerate(checks.QUALITY_CHECKS, start=1))
-    with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
-        rows = list(pool.map(run, items))
+    scans = checks.shared_scans(w)
+    shared = {rule.name for _, rules in scans.values() for rule in rules}
+
+    def scan(table: str) -> dict[str, int]:
+        rows, rules = scans[table]
+        stored = f"found_in_{table}"
+        # Sorted by check, so that reading one check's view skips the others' row groups.
+        catalog.full_refresh(find_all(rows, rules).sortWithinPartitions("check_name"), layer, stored)
+        for rule in rules:
+            count = [f"found_rows AS {rule.repeated}"] if rule.repeated else []
+            catalog.replace_view(layer, rule.name, f"SELECT {', '.join([*rule.columns, *count])} FROM {catalog.qualified(layer, stored)} "
+                                                   f"WHERE check_name = '{rule.name}'")
+        counted = catalog.scan_table(layer, stored).groupBy("check_name").count().collect()  # one row per check
+        return {rule.name: 0 for rule in rules} | {r["check_name"]: r["count"] for r in counted}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_scans)) as pool:
+        single = {name: pool.submit(catalog.full_refresh, check(w), layer, name) for name, check, _ in checks.QUALITY_CHECKS if name not in shared}
+        found = {name: n for counts in pool.map(scan, scans) for name, n in counts.items()}
+        found |= {name: rows.result() for name, rows in single.items()}
+    rows = [(number, name, found[name], "review" if is_profile else "fail" if found[name] else "pass")
+            for number, (name, _, is_profile) in enumerate(checks.QUALITY_CHECKS, start=1)]
     return spark.createDataFrame(rows, "check_no INT, check_name STRING, result_rows BIGINT, status STRING")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright import schemas
-from starwright.plans import jobs
+from starwright.plans import checks, jobs
 from starwright.plans.warehouse import Warehouse, read_sources
 from starwright.sources.csv import read_csv, write_csv
 from starwright.sources.tables import Catalog, RefreshError
@@ -119,6 +119,18 @@ def test_merge_customer_extract_is_idempotent(spark, scratch):
     assert {r[0]: r[6] for r in once} == expect
 
 
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_checks_that_share_a_scan_keep_the_rows_of_each_check(spark, scratch, sample):
+    w = Warehouse.from_dir(spark, str(data_dir() / sample))
+    cat = _catalog(spark, scratch, f"qs_{sample.replace('.', '_')}_")
+    for _ in range(2):  # a second report replaces the first
+        jobs.quality_report(w, cat)
+    for name, check, _ in checks.QUALITY_CHECKS:
+        kept, alone = cat.scan_table("quality", name), check(w)
+        assert kept.columns == alone.columns
+        assert sorted(map(repr, kept.collect())) == sorted(map(repr, alone.collect())), name
+
+
 def test_quality_report_keeps_rows_and_summarises(spark, scratch):
     w = Warehouse.from_dir(spark, str(data_dir() / "sf0.01"))
     cat = _catalog(spark, scratch, "qr_")
