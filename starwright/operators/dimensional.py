@@ -64,6 +64,29 @@ def validity_ranges(df: DataFrame, keys: Sequence[str], start: Column, tiebreak:
     return F.date_sub(F.lead(start).over(w), 1).alias(end_name)
 
 
+def valid_versions(lines: DataFrame, versions: DataFrame, key: tuple[str, str], date: str, valid: tuple[str, str]) -> DataFrame:
+    """Left-joins each line to the versions of its key that were valid on its ``date``.
+
+    ``key`` names the key column of both sides and ``valid`` the first and last day of a
+    version (a null last day: still valid). A line without a valid version, key or date stays
+    once, with nulls. Lines meet versions per key and calendar month, so the lines of one hot
+    key spread over as many tasks as it has months; versions are repeated only for months
+    in which their key has lines. Column names of the two sides must differ.
+    """
+    (line_key, version_key), (start, end) = key, valid
+    day, found = F.col(date), F.col(line_key).isNotNull() & F.col(date).isNotNull()
+    # Lines that can't match get negative months, which no version has, only to spread them.
+    month = F.when(found, F.year(day) * 12 + F.month(day)).otherwise(-1 - F.pmod(F.xxhash64(*lines.columns), F.lit(4096)).cast("int"))
+    dated = lines.withColumn("__month", month)
+    months = dated.where(found).groupBy(F.col(line_key).alias("__key"), F.col("__month").alias("__in_month")).agg(
+        F.min(date).alias("__from"), F.max(date).alias("__to"))
+    reaches = (F.col("__key") == F.col(version_key)) & (F.col(start) <= F.col("__to")) & (F.col(end).isNull() | (F.col("__from") <= F.col(end)))
+    per_month = versions.join(months, reaches).drop("__key", "__from", "__to")
+    on = ((F.col(line_key) == F.col(version_key)) & (F.col("__month") == F.col("__in_month"))
+          & (F.col(start) <= day) & (F.col(end).isNull() | (day <= F.col(end))))
+    return dated.join(per_month, on, "left").drop("__month", "__in_month")
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], least_share: float, fraction: float = 0.05,
              seed: int = 17) -> dict[str, dict]:
     """For each key column, its values (null included) that hold at least ``least_share`` of the rows, with their shares.

@@ -9,16 +9,19 @@ that Spark turns into a group limit on both sides of the shuffle.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import fold_key, int_to_date, whole_years_between
-from starwright.operators.dimensional import Lookup, resolve_keys
+from starwright.operators.dimensional import Lookup, resolve_keys, valid_versions
 from starwright.operators.pairs import frequent_pairs
 from starwright.operators.ranks import share_borders, share_score
 from starwright.operators.surrogate import surrogate_key
+from starwright.plans.silver import value_rules
 from starwright.plans.warehouse import Warehouse
+from starwright.session import Staged
 
 
 def _year_of(c: Column) -> Column:
@@ -312,20 +315,17 @@ def customers_without_orders(w: Warehouse) -> DataFrame:
 def fact_sales_point_in_time(w: Warehouse) -> DataFrame:
     """Each cleaned line joined to the product version valid on its order date.
 
-    An equi-join on the folded product key plus a date-range condition; lines
-    with no valid version, or no order date, are kept once with nulls.
+    Product keys compare ignoring letter case and trailing spaces; lines with no valid
+    version, or no order date, are kept once with nulls.
     """
     s = w.silver_sales.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
-        fold_key("sls_prd_key").alias("__s_key"),
+        fold_key("sls_prd_key").alias("sold"),
         F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"))
-    p = w.silver_products.select(fold_key("prd_key").alias("__p_key"), "prd_id", "cat_id",
+    p = w.silver_products.select(fold_key("prd_key").alias("listed"), "prd_id", "cat_id",
                                  F.col("prd_cost").alias("product_cost"), "prd_start_dt", "prd_end_dt")
-    cond = ((F.col("__s_key") == F.col("__p_key"))
-            & (F.col("prd_start_dt") <= F.col("order_date"))
-            & (F.col("prd_end_dt").isNull() | (F.col("order_date") <= F.col("prd_end_dt"))))
-    return s.join(p, cond, "left").select("order_number", "order_date", "prd_id", "cat_id", "product_cost",
-                                          "sales_amount", "quantity")
+    return valid_versions(s, p, ("sold", "listed"), "order_date", ("prd_start_dt", "prd_end_dt")).select(
+        "order_number", "order_date", "prd_id", "cat_id", "product_cost", "sales_amount", "quantity")
 
 
 def _own_lines(w: Warehouse) -> DataFrame:
@@ -464,6 +464,82 @@ def products_bought_together(w: Warehouse) -> DataFrame:
                         (F.col("pair_groups").cast("double") * F.col("all_groups") / by_chance).alias("lift"))
 
 
+#: Partners per product that recommendations are drawn from, and recommendations per customer.
+PARTNERS_PER_PRODUCT = 10
+RECOMMENDATIONS = 5
+
+
+def recommend_products(w: Warehouse) -> DataFrame:
+    """Up to five products for each customer that are bought together with what they have, but that they lack.
+
+    A product's partners are the listed products that most orders hold together with it, more
+    often than by chance. Each of a customer's products adds, for its partners, the number of
+    those orders to the partner's score. Ties go to the number that comes first.
+    """
+    pairs = Staged(products_bought_together(w).where("lift > 1").select("product_a", "product_b", "pair_orders"), "pairs").df
+    both = pairs.toDF("bought", "partner", "pair_orders").unionByName(pairs.toDF("partner", "bought", "pair_orders"))
+    listed = w.silver_products.select(fold_key("prd_key").alias("partner")).distinct()
+    best = Window.partitionBy("bought").orderBy(F.desc("pair_orders"), "partner")
+    partners = Staged(both.join(listed, "partner", "left_semi").withColumn("place", F.row_number().over(best))
+                      .where(F.col("place") <= PARTNERS_PER_PRODUCT).drop("place"), "partners").df
+    known = w.silver_customers.select(F.col("cust_id").alias("customer_id"))
+    lines = w.silver_sales.select(F.col("sls_cust_id").alias("customer_id"), fold_key("sls_prd_key").alias("product_number"))
+    has = Staged(lines.dropna().distinct().join(known, "customer_id", "left_semi"), "has").df
+    suggested = resolve_keys(has, [Lookup(partners, None, "product_number", "bought")]).where("partner IS NOT NULL")
+    # Products that the customer has meet their scores in one grouping, which then leaves them out.
+    scored = suggested.select("customer_id", F.col("partner").alias("product_number"), F.col("pair_orders").alias("score"), F.lit(False).alias("had"))
+    scores = scored.unionByName(has.select("*", F.lit(0).cast("long").alias("score"), F.lit(True).alias("had"))).groupBy("customer_id", "product_number").agg(
+        F.sum("score").alias("score"), F.bool_or("had").alias("had"))
+    ranked = scores.where("NOT had").withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")))
+    return ranked.where(F.col("rank") <= RECOMMENDATIONS).select("customer_id", "rank", "product_number", "score")
+
+
+def product_margin_by_year(w: Warehouse) -> DataFrame:
+    """Revenue, cost and gross margin per product number and order year, at the cost valid on each order date.
+
+    The cost is that of the versions of the number that started last by then, the highest
+    if they differ; missing and negative costs are unknown, and so are those of undated lines.
+    Lines whose amount, quantity or cost is unknown count in ``revenue`` only. Lines are
+    summed per product and day before they meet the costs.
+    """
+    amount, quantity = F.col("sls_sales"), F.col("sls_quantity")
+    whole = amount.isNotNull() & quantity.isNotNull()
+    daily = w.silver_sales.where("sls_prd_key IS NOT NULL").groupBy(fold_key("sls_prd_key").alias("product_number"), "sls_order_dt").agg(
+        F.sum(amount).alias("amount"), F.sum(F.when(whole, amount)).alias("whole_amount"), F.sum(F.when(whole, quantity)).alias("units"))
+    cost = F.col("prd_cost")
+    costs = w.silver_products.groupBy(fold_key("prd_key").alias("number"), "prd_start_dt").agg(F.max(F.when(cost >= 0, cost)).alias("unit_cost"))
+    until = F.lead("prd_start_dt").over(Window.partitionBy("number").orderBy("prd_start_dt"))
+    valid = ((F.col("product_number") == F.col("number")) & (F.col("prd_start_dt") <= F.col("sls_order_dt"))
+             & (F.col("until").isNull() | (F.col("sls_order_dt") < F.col("until"))))
+    costed = daily.join(costs.withColumn("until", until), valid, "left").select(
+        "product_number", _year("sls_order_dt").alias("order_year"), "amount",
+        F.when(F.col("unit_cost").isNotNull(), F.col("whole_amount")).alias("costed"), (F.col("units") * F.col("unit_cost")).alias("cost"))
+    sums = costed.groupBy("product_number", "order_year").agg(
+        _sum_or_zero("amount").alias("revenue"), _sum_or_zero("costed").alias("costed_revenue"), _sum_or_zero("cost").alias("cost"))
+    margin = F.col("costed_revenue") - F.col("cost")
+    return sums.withColumn("margin", margin).withColumn("margin_rate", F.col("margin").cast("double") / F.nullif(F.col("costed_revenue"), F.lit(0)))
+
+
+def _missing(value: Column) -> Column:
+    text = F.trim(value.cast("string"))
+    return text.isNull() | (text == "") | (F.upper(text) == "N/A")
+
+
+def values_lost_in_cleansing(w: Warehouse) -> DataFrame:
+    """Raw values that cleansing turned into null or 'not available', with their number of raw rows.
+
+    They show which codes the code lists lack and which dates and amounts can't be repaired.
+    Each raw table is read once for all of its columns.
+    """
+    parts = []
+    for table, rules in value_rules(w.as_of).items():
+        lost = [F.when(_missing(cleaned) & ~_missing(F.col(name)), F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("raw_value")))
+                for name, cleaned in rules.items()]
+        found = w.raw[table].select(F.inline(F.array_compact(F.array(*lost))))
+        parts.append(found.groupBy(F.lit(table).alias("table_name"), "column_name", "raw_value").agg(F.count(F.lit(1)).alias("lost_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def customer_segments_fixed(w: Warehouse) -> DataFrame:
     """Customers rated 1 to 3 by their latest order date, number of orders and revenue, each in thirds of all buyers.
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.plans import checks, jobs, reports
+from starwright.plans import checks, jobs, month_summaries, reports
 from starwright.plans.gold import GOLD_OBJECTS
 from starwright.plans.warehouse import DEFAULT_AS_OF, Warehouse, read_sources
 from starwright.session import scratch_path
@@ -78,6 +78,9 @@ number_sales_lines = _over_dir(reports.number_sales_lines)
 product_price_history = _over_dir(reports.product_price_history)
 customer_lifetime_value = _over_dir(reports.customer_lifetime_value)
 products_bought_together = _over_dir(reports.products_bought_together)
+recommend_products = _over_dir(reports.recommend_products)
+product_margin_by_year = _over_dir(reports.product_margin_by_year)
+values_lost_in_cleansing = _over_dir(reports.values_lost_in_cleansing)
 customer_segments_fixed = _over_dir(reports.customer_segments_fixed)
 reconcile_sales_revenue = _over_dir(reports.reconcile_sales_revenue)
 
@@ -145,3 +148,10 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the nineteen standing checks over the raw tables under ``source_dir``, keeping their rows."""
     catalog = scratch_catalog(spark, "quality")
     return jobs.quality_report(Warehouse.from_dir(spark, source_dir), catalog)
+
+
+def active_customers_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a summary of the customers of each month, then estimates from them the active customers of 3 and 12 months."""
+    catalog = scratch_catalog(spark, "summaries")
+    month_summaries.renew_months(catalog, Warehouse.from_dir(spark, source_dir).sales_rows)
+    return month_summaries.active_customers(month_summaries.stored_months(catalog), [3, 12])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import (
@@ -44,6 +44,35 @@ ERP_MISSING = "n/a"
 ERP_KEY_PREFIX = "NAS"
 
 
+def value_rules(as_of: datetime.date) -> dict[str, dict[str, Column]]:
+    """Per raw table, the rules that can leave a column without its value, by column.
+
+    The cleaned tables are built from these rules; reports can compare their results with the raw values.
+    """
+    return {
+        "crm_cust_info": {
+            "cust_marital_status": decode_codes("cust_marital_status", MARITAL_STATUS_LABELS, CRM_MISSING),
+            "cust_gndr": decode_codes("cust_gndr", CRM_GENDER_LABELS, CRM_MISSING),
+        },
+        "crm_prd_info": {"prd_line": decode_codes("prd_line", PRODUCT_LINE_LABELS, CRM_MISSING)},
+        "crm_sales_details": {
+            "sls_order_dt": int_to_date("sls_order_dt"),
+            "sls_ship_dt": int_to_date("sls_ship_dt"),
+            "sls_due_dt": int_to_date("sls_due_dt"),
+            "sls_sales": repair_amount("sls_sales", "sls_quantity", "sls_price"),
+            "sls_price": derive_price("sls_sales", "sls_quantity", "sls_price"),
+        },
+        "erp_cust_az12": {
+            "bdate": null_future_dates("bdate", as_of),
+            "gen": decode_codes("gen", ERP_GENDER_LABELS, ERP_MISSING),
+        },
+    }
+
+
+def _rules(table: str, as_of: datetime.date = datetime.date.max) -> dict[str, Column]:
+    return {name: rule.alias(name) for name, rule in value_rules(as_of)[table].items()}
+
+
 def silver_customers(raw: DataFrame) -> DataFrame:
     """Newest row per customer id, names trimmed, marital status and gender decoded.
 
@@ -63,13 +92,14 @@ def newest_customer_first() -> list:
 
 def clean_customer_rows(rows: DataFrame) -> DataFrame:
     """Row-level customer cleansing (names and codes), without deduplication."""
+    rules = _rules("crm_cust_info")
     return trim_columns(rows, ["cust_firstname", "cust_lastname"]).select(
         "cust_id",
         "cust_key",
         "cust_firstname",
         "cust_lastname",
-        decode_codes("cust_marital_status", MARITAL_STATUS_LABELS, CRM_MISSING).alias("cust_marital_status"),
-        decode_codes("cust_gndr", CRM_GENDER_LABELS, CRM_MISSING).alias("cust_gndr"),
+        rules["cust_marital_status"],
+        rules["cust_gndr"],
         "cust_create_date",
     )
 
@@ -87,7 +117,7 @@ def silver_products(raw: DataFrame) -> DataFrame:
         split_key_rest("prd_key").alias("prd_key"),
         "prd_nm",
         "prd_cost",
-        decode_codes("prd_line", PRODUCT_LINE_LABELS, CRM_MISSING).alias("prd_line"),
+        _rules("crm_prd_info")["prd_line"],
         truncate_to_date("prd_start_dt").alias("prd_start_dt"),
         validity_ranges(raw, [raw["prd_key"]], raw["prd_start_dt"].cast("date"),
                         [raw["prd_start_dt"], raw["prd_id"].asc_nulls_first()], "prd_end_dt"),
@@ -99,16 +129,17 @@ def silver_sales(raw: DataFrame) -> DataFrame:
 
     A pure projection: no row is dropped, no shuffle is planned.
     """
+    rules = _rules("crm_sales_details")
     return raw.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
-        int_to_date("sls_order_dt").alias("sls_order_dt"),
-        int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        int_to_date("sls_due_dt").alias("sls_due_dt"),
-        repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
+        rules["sls_order_dt"],
+        rules["sls_ship_dt"],
+        rules["sls_due_dt"],
+        rules["sls_sales"],
         "sls_quantity",
-        derive_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+        rules["sls_price"],
     )
 
 
@@ -117,10 +148,11 @@ def silver_demographics(raw: DataFrame, as_of: datetime.date) -> DataFrame:
 
     Repeated customer numbers are kept.
     """
+    rules = _rules("erp_cust_az12", as_of)
     return raw.select(
         strip_prefix("cid", ERP_KEY_PREFIX).alias("cid"),
-        null_future_dates("bdate", as_of).alias("bdate"),
-        decode_codes("gen", ERP_GENDER_LABELS, ERP_MISSING).alias("gen"),
+        rules["bdate"],
+        rules["gen"],
     )
 
 

@@ -130,6 +130,18 @@ class Catalog:
         except Exception as exc:
             raise RefreshError(layer, table, exc) from exc
 
+    def replace_parts(self, df: DataFrame, layer: str, table: str) -> None:
+        """Replaces those partitions of a stored table that ``df``, with the table's columns in order, has rows of."""
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            df.write.insertInto(self.qualified(layer, table), overwrite=True)
+        except Exception as exc:
+            raise RefreshError(layer, table, exc) from exc
+        finally:
+            self.spark.conf.set(setting, before)
+
     def replace_view(self, layer: str, name: str, query: str) -> None:
         """Stores ``query`` as a view in the metastore, where every session finds it; it is evaluated on each read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")

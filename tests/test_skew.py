@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 import starwright.operators.dimensional as dimensional
-from starwright.operators.dimensional import hot_keys, salted_left_join
+from starwright.operators.dimensional import hot_keys, salted_left_join, valid_versions
 from starwright.operators.quality import check_orphans
 from starwright.plans.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -66,3 +68,19 @@ def test_orphans_with_null_keys(spark):
     found = check_orphans(fact, [(dim, "key", "name", "dim_name")]).collect()
     assert sorted(r["line"] for r in found) == ["b", "c", "d"]
     assert {r["key"] for r in found} == {None, 7}
+
+
+def test_versions_valid_on_a_date_spread_over_months(spark):
+    day = datetime.date(2020, 1, 1)
+    lines = [(n, None if n % 11 == 0 else "hot" if n % 3 else f"k{n % 7}", None if n % 13 == 0 else day + datetime.timedelta(days=n % 900)) for n in range(3000)]
+    versions = [("hot", v, day + datetime.timedelta(days=90 * v), day + datetime.timedelta(days=90 * v + 100)) for v in range(8)]
+    versions += [("k1", 20, day, None), ("k2", 21, datetime.date(2022, 1, 1), datetime.date(2021, 1, 1)), (None, 22, day, None), ("k3", 23, None, None)]
+    a, b = spark.createDataFrame(lines, "n int, sold string, d date"), spark.createDataFrame(versions, "listed string, v int, s date, e date")
+    got = valid_versions(a, b, ("sold", "listed"), "d", ("s", "e"))
+    assert got.columns == [*a.columns, *b.columns]
+    expected = []
+    for n, k, d in lines:
+        found = [v for key, v, s, e in versions if k and d and key == k and s and s <= d and (e is None or d <= e)]
+        expected += [(n, v) for v in found or [-1]]
+    assert sorted((r["n"], -1 if r["v"] is None else r["v"]) for r in got.collect()) == sorted(expected)
+    assert valid_versions(a.limit(0), b, ("sold", "listed"), "d", ("s", "e")).isEmpty()
