@@ -34,6 +34,18 @@ def test_encoding_equals_the_public_tokenizer_and_decodes_back(odd, empty):
     assert bpe.encode(empty).count() == 0
 
 
+def test_a_second_delivery_meets_the_first_ones_state(spark, tmp_path):
+    arrivals, state = str(tmp_path / "arrivals"), str(tmp_path / "state")
+
+    def deliver(rows):
+        spark.createDataFrame(rows, "digest string, doc_id long, location string").coalesce(1).write.mode("append").parquet(arrivals)
+        stream = spark.readStream.schema("digest string, doc_id long, location string").parquet(arrivals)
+        return {tuple(r) for r in exact_dedup.update_index(stream, state).collect()}
+
+    assert deliver([("a", 5, "f1"), ("a", 7, "f1"), ("b", 6, "f1")]) == {("a", 5, "f1", 2), ("b", 6, "f1", 1)}
+    assert deliver([("a", 9, "f2"), ("b", 2, "f2"), ("c", 1, "f2")]) == {("a", 5, "f1", 3), ("b", 2, "f2", 2), ("c", 1, "f2", 1)}
+
+
 def test_exact_copies(odd, empty):
     found = {r["doc_id"]: r for r in exact_dedup.find_copies(odd).collect()}
     assert len(found) == len(ODD)
