@@ -42,10 +42,13 @@ def integrate_sources(df: DataFrame, key: str, sources: Sequence[tuple[DataFrame
     Each source is ``(frame, its_key, columns_to_add)``. Keys compare ignoring
     letter case and trailing spaces; rows found only in a source are dropped.
     The folded key is computed once as a column, so every join shuffles on the
-    same expression and Spark reuses the master side's partitioning.
+    same expression and Spark reuses the master side's partitioning. Rows without a
+    key get various stand-ins that end in a space, as no folded key does: they match nothing,
+    and spread over all tasks.
     """
     k = "__integrate_key"
-    out = df.withColumn(k, fold_key(key))
+    nothing = F.concat(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)).cast("string"), F.lit(" "))
+    out = df.withColumn(k, F.coalesce(fold_key(key), nothing))
     for i, (frame, fkey, cols) in enumerate(sources):
         rk = f"__integrate_rk{i}"
         right = frame.select(fold_key(fkey).alias(rk), *cols)

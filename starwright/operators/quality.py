@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import fold_key
+from starwright.operators.dimensional import BROADCAST_MAX_BYTES
 from starwright.operators.rows import group_count, sort_rows
+from starwright.session import Staged
+
+#: Memory that one broadcast word of key bits takes, with its number and the hash table's share.
+_WORD_BYTES = 48
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
@@ -113,16 +118,38 @@ def profile_domain(df: DataFrame, column: str, sort: bool = False) -> DataFrame:
     return sort_rows(out, [column]) if sort else out
 
 
+def without_known_keys(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """The fact rows whose key is null or missing in any of the lookups, ``(dim, key)``.
+
+    A lookup's keys, whole numbers named alike on both sides, become bits: one 64-bit word
+    for each 64 numbers in a row, so dense surrogate keys take a hundredth of the dimension's
+    size. The words are counted and broadcast, and no fact row is shuffled. If a lookup has too
+    many words for that, all fact rows are returned.
+    """
+    unknown, marked = F.lit(False), fact
+    for i, (dim, key) in enumerate(lookups):
+        word, bits = f"__word{i}", f"__bits{i}"
+        in_word = F.shiftright(F.col(key).cast("long"), 6)
+        place = F.col(key).cast("long").bitwiseAND(F.lit(63)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        words = Staged(dim.where(F.col(key).isNotNull()).groupBy(in_word.alias(word)).agg(F.bit_or(bit).alias(bits)), "key-bits").df
+        if words.count() * _WORD_BYTES > BROADCAST_MAX_BYTES:
+            return fact
+        marked = marked.join(F.broadcast(words), in_word == F.col(word), "left")
+        unknown = unknown | F.coalesce(F.getbit(bits, place) == 0, F.lit(True))
+    return marked.where(unknown).select(*fact.columns)
+
+
 def check_orphans(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
     """Fact rows lacking a match in any dimension, with one attribute of each dimension.
 
-    Each lookup is ``(dim, surrogate_key, attribute, output_name)``. The fact
-    is read once; each dimension is left-joined on its surrogate key and a row
-    is kept when any join found nothing (a null key included). Surrogate keys
+    Each lookup is ``(dim, surrogate_key, attribute, output_name)``. Rows whose keys are
+    all known are left out first, without a shuffle; then each dimension is left-joined on its
+    surrogate key and a row is kept when any join found nothing (a null key included). Surrogate keys
     start at 1, so null keys are joined as various negative numbers: these match
     nothing either, and spread over all tasks.
     """
-    out = fact
+    out = without_known_keys(fact, [(dim, key) for dim, key, _, _ in lookups])
     missing = None
     spread = -1 - F.pmod(F.xxhash64(*fact.columns), F.lit(1 << 30))
     for i, (dim, key, attr, name) in enumerate(lookups):

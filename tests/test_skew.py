@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 import starwright.operators.dimensional as dimensional
+from starwright.operators import quality
 from starwright.operators.dimensional import hot_keys, salted_left_join, valid_versions
 from starwright.operators.quality import check_orphans
 from starwright.plans.warehouse import Warehouse
@@ -70,6 +71,30 @@ def test_orphans_with_null_keys(spark):
     assert {r["key"] for r in found} == {None, 7}
 
 
+def test_rows_with_known_keys_are_left_out_before_any_shuffle(spark, monkeypatch):
+    keys = [1, 2, 63, 64, 65, 127, 128, 1000, 70_000, 5_000_000_000]
+    fact = spark.createDataFrame([(k, c) for k in [*keys, None, 0, 3, 62, 66, 129, 69_999] for c in (1, 64, 99, None)], "a BIGINT, b BIGINT")
+    dims = [(spark.createDataFrame([(k,) for k in [*keys, 1, None]], "a BIGINT"), "a"), (spark.createDataFrame([(1,), (64,)], "b BIGINT"), "b")]
+    left = quality.without_known_keys(fact, dims)
+    assert sorted(map(repr, left.collect())) == sorted(repr(r) for r in fact.collect() if r["a"] not in keys or r["b"] not in (1, 64))
+    assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(quality, "BROADCAST_MAX_BYTES", 0)
+    assert quality.without_known_keys(fact, dims).count() == fact.count()
+
+
+def test_sources_meet_a_master_with_many_missing_keys(spark):
+    rows = [(None if i % 3 else f"k{i % 40} ", i) for i in range(3000)] + [("", -1)]
+    master = spark.createDataFrame(rows, "key STRING, n INT")
+    a = spark.createDataFrame([("K1", 1), ("k3", 2), ("K3 ", 3), (None, 4), ("", 5)], "id STRING, x INT")
+    b = spark.createDataFrame([("k6", "u"), (None, "v")], "id STRING, y STRING")
+    got = dimensional.integrate_sources(master, "key", [(a, "id", ["x"]), (b, "id", ["y"])])
+    expected = []
+    for k, n in rows:
+        found = {"K3": [2, 3], "K1": [1], "": [5]}.get(None if k is None else k.strip().upper(), [None])
+        expected += [(k, n, x, "u" if k == "k6 " else None) for x in found]
+    assert got.columns == ["key", "n", "x", "y"] and sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected))
+
+
 def test_versions_valid_on_a_date_spread_over_months(spark):
     day = datetime.date(2020, 1, 1)
     lines = [(n, None if n % 11 == 0 else "hot" if n % 3 else f"k{n % 7}", None if n % 13 == 0 else day + datetime.timedelta(days=n % 900)) for n in range(3000)]
