@@ -34,27 +34,35 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-class Staged:
-    """A DataFrame written once as Parquet under the shared checkpoint folder and read back.
+class Folder:
+    """A fresh folder under the shared checkpoint folder, for files of one run.
 
-    Cuts lineage like a checkpoint, but later reads fetch only the columns they
-    use. The files go when ``remove`` is called, at the latest when the
-    application's JVM ends.
+    It goes when ``remove`` is called, at the latest when the application's JVM ends.
     """
 
-    def __init__(self, df: DataFrame, label: str) -> None:
-        self._spark = df.sparkSession
-        self.path = scratch_path(self._spark, label)
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self.path = scratch_path(spark, label)
         fs, path = self._location()
         fs.deleteOnExit(path)
-        df.write.parquet(self.path)
-        self.df = self._spark.read.schema(df.schema).parquet(self.path)
 
     def _location(self):
         jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm_path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()), jvm_path
 
     def remove(self) -> None:
-        """Deletes the staged files; call it once nothing reads ``df`` any more."""
+        """Deletes the folder; call it once nothing reads its files any more."""
         fs, path = self._location()
         fs.delete(path, True)
+
+
+class Staged(Folder):
+    """A DataFrame written once as Parquet under the shared checkpoint folder and read back as ``df``.
+
+    Cuts lineage like a checkpoint, but later reads fetch only the columns they use.
+    """
+
+    def __init__(self, df: DataFrame, label: str) -> None:
+        super().__init__(df.sparkSession, label)
+        df.write.parquet(self.path)
+        self.df = self._spark.read.schema(df.schema).parquet(self.path)
