@@ -42,7 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of equal texts, that with the smallest id."""
     rows = _with_rows(docs)
-    found = exact_dedup.find_copies(rows.select(_ranked().alias("doc_id"), "text"))
+    found = exact_dedup.find_copies(rows, name=_ranked())
     return _only(rows, found.where("kept").select(F.col("doc_id.row").alias("__row"))).select(docs.columns)
 
 

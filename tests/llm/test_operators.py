@@ -66,6 +66,24 @@ def test_texts_with_one_digest_are_compared_in_full(spark):
     assert rows(found, "doc_id", "keep_id", "group_size") == [(1, 1, 2), (2, 2, 2), (3, 1, 2), (4, 2, 2), (5, 5, 1)]
 
 
+def test_a_later_delivery_is_compared_with_the_texts_of_earlier_ones(spark, tmp_path):
+    # Made up: texts of one length share a digest, so only their bytes tell them apart.
+    deliveries = [[(5, "same text"), (7, "ab"), (8, None)], [(3, "same  text"), (6, "cd"), (9, "ab"), (10, "new"), (10, "new")]]
+    paths = [str(tmp_path / f"delivery{n}") for n in range(2)]
+    for path, made in zip(paths, deliveries):
+        spark.createDataFrame(made, "doc_id long, text string").write.parquet(path)
+    for digest in (exact_dedup.sha256, lambda text: F.length(text).cast("string")):
+        index = str(tmp_path / f"index-{digest.__name__.strip('<>')}")
+        exact_dedup.find_copies(spark.read.parquet(paths[0]), digest, index=index)
+        for _ in range(2):  # adding a delivery again changes nothing
+            found = exact_dedup.find_copies(spark.read.parquet(paths[1]), digest, index=index, earlier=spark.read.parquet(paths[0]))
+            assert rows(found, "doc_id", "keep_id", "group_size", "kept") == sorted(
+                [(3, 3, 2, True), (6, 6, 1, True), (9, 7, 2, False), (10, 10, 2, True), (10, 10, 2, True)], key=str)
+        kept = {r["doc_id"]: r["keep_location"] for r in found.collect()}
+        where = spark.read.parquet(paths[0]).select("doc_id", "_metadata.file_path", "_metadata.row_index").where("doc_id = 7").first()
+        assert tuple(kept[9]) == (where["file_path"], where["row_index"])
+
+
 def test_repeated_passages(odd, empty):
     seen: set[tuple] = set()
     expected = []
