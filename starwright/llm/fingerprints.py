@@ -25,8 +25,9 @@ from starwright.llm.text import chunks
 from starwright.session import Staged
 
 SLOTS = 128
-BANDS = 16
-BAND_SLOTS = 6
+#: Two texts that agree in 80 % of their slots share a band with probability 0.99, unrelated ones hardly ever.
+BANDS = 24
+BAND_SLOTS = 8
 _HUBS = 64  # about how many members of a band all its others meet before those of all other groups do
 _PERIOD = 1 << 14  # steps after which the random bits repeat
 _KINDS = 16  # characters are told apart by a hash of this many values
@@ -173,19 +174,21 @@ def _link_bands(prints: DataFrame, least: float) -> DataFrame:
     return groups
 
 
-def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``doc_id`` and ``group_id`` of every document: documents whose fingerprints are alike share a group.
+def group_alike(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """Adds ``group_id`` to fingerprinted documents (``doc_id``, ``n_chars``, ``fingerprint``): those alike share a group.
 
     Fingerprints meet in ``BANDS`` bands of ``BAND_SLOTS`` sampled slots each. Documents that have
     the same values in a band are linked if at least ``least`` of all slots agree. ``group_id`` is
     the smallest id reachable by links. Texts without characters, and rows with a null id, are
     alone in their group.
     """
-    prints = Staged(fingerprint(docs).where("n_chars > 0 AND doc_id IS NOT NULL").select("doc_id", "fingerprint"), "prints")
-    groups = _link_bands(prints.df, least)
-    prints.remove()
-    return docs.select(F.col("doc_id").cast("long")).join(groups, "doc_id", "left").select(
-        "doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))
+    groups = _link_bands(prints.where("n_chars > 0 AND doc_id IS NOT NULL").select("doc_id", "fingerprint"), least)
+    return prints.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("component_id", "doc_id")).drop("component_id")
+
+
+def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``group_id`` of every document, as in ``group_alike``."""
+    return group_alike(Staged(fingerprint(docs), "prints").df, least).select("doc_id", "group_id")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -264,5 +267,6 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's fingerprint, compared with that of an edited version and of the next document."""
-    return compare_with_edits(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    """Every document's fingerprint, compared with that of an edited version and of the next document, and its group of near copies."""
+    compared = compare_with_edits(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return group_alike(Staged(compared, "fingerprints").df)

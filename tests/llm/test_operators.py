@@ -195,6 +195,25 @@ def test_fingerprints_follow_edits(spark, odd, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_near_copies_are_found_as_by_comparing_all_pairs(spark):
+    # Made up: random texts, each with versions that differ from it by more and more edits.
+    draw, made = random.Random(12), []
+    for _ in range(80):
+        text = [draw.choice("abcdefghijklmnopqrstuvwxyz     ") for _ in range(draw.randint(200, 2000))]
+        for edits in (0, 1, 3, 8):
+            own = list(text)
+            for _ in range(edits):
+                own[draw.randrange(len(own))] = draw.choice(["", "x", "yz"])
+            made.append((len(made), "".join(own)))
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    prints = np.array([list(r["fingerprint"]) for r in fingerprints.fingerprint(docs).orderBy("doc_id").collect()])
+    group = dict(rows(fingerprints.near_copies(docs), "doc_id", "group_id"))
+    alike = [(a, b) for a in range(len(made)) for b in range(a) if (prints[a] == prints[b]).mean() >= 0.8]
+    assert len(alike) > 200
+    assert sum(group[a] == group[b] for a, b in alike) >= 0.95 * len(alike)
+    assert all(a // 4 == b // 4 for a, b in group.items())
+
+
 def test_near_copies_meet_in_a_band_with_unrelated_documents(spark, monkeypatch):
     draw, slots = random.Random(8), np.random.default_rng(31)
     shared, *others = [slots.choice(fingerprints.SLOTS, fingerprints.BAND_SLOTS, False).tolist() for _ in range(fingerprints.BANDS)]
