@@ -133,28 +133,36 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 
 
 def _bands(fingerprint: Column) -> Column:
+    """A hash of each band's slots, different for equal values in different bands."""
     draw = np.random.default_rng(31)
-    return F.array(*[F.concat(F.lit(f"{b}:"), *[F.substring(fingerprint, int(i) + 1, 1) for i in draw.choice(SLOTS, BAND_SLOTS, False)])
+    return F.array(*[F.xxhash64(F.lit(b), *[F.substring(fingerprint, int(i) + 1, 1) for i in draw.choice(SLOTS, BAND_SLOTS, False)])
                      for b in range(BANDS)])
 
 
+def _alike(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
+    """The different pairs of nodes ``a`` and ``b`` whose fingerprints agree in a share of at least ``least``."""
+    sides = [named.select(F.col("node").alias(side), F.col("fingerprint").alias(f"print_{side}")) for side in "ab"]
+    met = pairs.select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
+    return met.where(likeness(F.col("print_a"), F.col("print_b")) >= least).select("a", "b")
+
+
 def _link_bands(prints: DataFrame, least: float) -> DataFrame:
     """``doc_id`` and ``component_id`` of all documents linked with another.
 
     Documents known to be connected need no further comparison. So each first meets the
     smallest id in its bands, then about ``_HUBS`` members of every band that still holds
-    several groups, and at last all members of other groups.
+    several groups, and at last all members of other groups. Ids alone meet in bands;
+    fingerprints join them once per pair.
     """
-    named = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    equal = prints.join(named, "fingerprint").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    keyed = Staged(named.select("node", "fingerprint", F.explode(_bands(F.col("fingerprint"))).alias("band")), "bands")
-    alike = likeness(F.col("a.fingerprint"), F.col("b.fingerprint")) >= least
-    first = keyed.df.groupBy("band").agg(F.min(F.struct("node", "fingerprint")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = keyed.df.alias("b").join(first.select("band", "first.*").alias("a"), "band").where(F.col("a.node") < F.col("b.node"))
-    groups = components(equal.unionByName(met.where(alike).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))))
+    named = Staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "named")
+    equal = prints.join(named.df, "fingerprint").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    keyed = Staged(named.df.select("node", F.explode(_bands(F.col("fingerprint"))).alias("band")), "bands")
+    first = keyed.df.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("band", "a")
+    met = keyed.df.withColumnRenamed("node", "b").join(first, "band").where("a < b")
+    groups = components(equal.unionByName(_alike(met, named.df, least)))
     for hubs in (_HUBS, None):
         grouped = keyed.df.join(groups.withColumnRenamed("doc_id", "node"), "node", "left").select(
-            "node", "fingerprint", "band", F.coalesce("component_id", "node").alias("group"))
+            "node", "band", F.coalesce("component_id", "node").alias("group"))
         sizes = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
         several = sizes.groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "group"))["group"].alias("largest"),
                                             F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
@@ -166,11 +174,12 @@ def _link_bands(prints: DataFrame, least: float) -> DataFrame:
         else:  # smaller bands have been compared in full
             chosen &= F.col("all") > _HUBS
         other = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group"))
-        pairs = members.df.where(chosen).alias("a").join(members.df.alias("b"), other)
-        links = pairs.where(alike).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        groups = components(links.unionByName(groups.toDF("a", "b")))
+        pairs = members.df.where(chosen).alias("a").join(members.df.alias("b"), other).select(
+            F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+        groups = components(_alike(pairs, named.df, least).unionByName(groups.toDF("a", "b")))
         members.remove()
     keyed.remove()
+    named.remove()
     return groups
 
 
