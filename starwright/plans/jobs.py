@@ -22,7 +22,7 @@ from starwright.operators.surrogate import PublishedKeys
 from starwright.plans import checks, gold
 from starwright.plans.silver import clean_customer_rows, newest_customer_first, silver_customers, silver_sales
 from starwright.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from starwright.sources.csv import ParsedSource, read_csv
+from starwright.sources.csv import REJECTED, read_csv
 from starwright.sources.tables import Catalog, RefreshError
 
 MAX_REJECTED_LINES = 10
@@ -44,11 +44,12 @@ def load_bronze(spark: SparkSession, source_paths: Mapping[str, str], catalog: C
     """Loads each source's delimited files into its raw (bronze) table, CRM first.
 
     ``source_paths`` maps each source table name to its file or folder of
-    parts. Per table, every line is parsed once into a staging table (all
-    columns plus the corrupt-record text and file name); more than
-    ``max_errors`` rejected lines fail the table, leaving its previous contents.
-    Otherwise rejected lines go to ``<table>__rejected`` and good rows replace
-    the raw table. Stops at the first failure.
+    parts. Every line is parsed and written once, to a table of its own that
+    is partitioned by whether the line was rejected. ``<table>`` and
+    ``<table>__rejected`` are views of its two parts, so a load takes effect when
+    the views turn to the new lines; the lines of the load before are then
+    dropped (assumes one writer). More than ``max_errors`` rejected lines
+    fail the table, leaving its previous contents. Stops at the first failure.
     """
     catalog.ensure_namespaces(["bronze"])
     report = []
@@ -56,12 +57,16 @@ def load_bronze(spark: SparkSession, source_paths: Mapping[str, str], catalog: C
         started, staging = time.monotonic(), None
         try:
             parsed = read_csv(spark, source_paths[table], schema)
-            staging, _ = catalog.write_staging(parsed.frame, "bronze", f"{table}__parsed")
-            staged = ParsedSource(spark.table(staging), parsed.columns)
-            rejected = catalog.full_refresh(staged.rejected_rows(), "bronze", f"{table}__rejected")
+            staging, lines = catalog.write_staging(parsed.frame, "bronze", f"{table}__lines", part=REJECTED)
+            rejected = spark.table(staging).where(REJECTED).count()
             if rejected > max_errors:
                 raise TooManyRejectedLines(table, rejected, max_errors)
-            loaded = catalog.full_refresh(staged.good_rows(), "bronze", table)
+            catalog.replace_view("bronze", table, parsed.good_rows(staging))
+            stored, staging = staging, None
+            catalog.replace_view("bronze", f"{table}__rejected", parsed.rejected_rows(stored))
+            for earlier in spark.sql(f"SHOW TABLES IN {catalog.namespace('bronze')} LIKE '{table}__lines__*'").collect():
+                if catalog.qualified("bronze", earlier["tableName"]) != stored:
+                    spark.sql(f"DROP TABLE {catalog.qualified('bronze', earlier['tableName'])}")
         except RefreshError:
             raise
         except Exception as exc:
@@ -69,7 +74,7 @@ def load_bronze(spark: SparkSession, source_paths: Mapping[str, str], catalog: C
         finally:
             if staging:
                 spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        report.append((table, loaded, rejected, time.monotonic() - started))
+        report.append((table, lines - rejected, rejected, time.monotonic() - started))
     return spark.createDataFrame(report, "table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, seconds DOUBLE")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 SOURCE_FILE = "_source_file"
+REJECTED = "_rejected"
 
 # Text formats of dates and timestamps in the extracts.
 DATE_FORMAT = "yyyy-MM-dd"
@@ -49,17 +50,18 @@ WRITE_OPTIONS = {
 
 @dataclass
 class ParsedSource:
-    """All parsed rows of a source, with the corrupt-record text and file of each line."""
+    """All parsed rows of a source, with each line's file, whether it was rejected, and its text if so."""
 
     frame: DataFrame
     columns: list[str]
 
-    def good_rows(self) -> DataFrame:
-        return self.frame.filter(F.col(CORRUPT).isNull()).select(*self.columns)
+    def good_rows(self, table: str) -> str:
+        """SQL for the accepted rows of ``table``, where ``frame`` is stored."""
+        return f"SELECT {', '.join(self.columns)} FROM {table} WHERE NOT {REJECTED}"
 
-    def rejected_rows(self) -> DataFrame:
-        return self.frame.filter(F.col(CORRUPT).isNotNull()).select(
-            F.col(SOURCE_FILE).alias("file_name"), F.col(CORRUPT).alias("line"))
+    def rejected_rows(self, table: str) -> str:
+        """SQL for the rejected lines of ``table`` and their files."""
+        return f"SELECT {SOURCE_FILE} AS file_name, {CORRUPT} AS line FROM {table} WHERE {REJECTED}"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> ParsedSource:
@@ -72,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> Par
     reader = spark.read.schema(f"{schema}, {CORRUPT} STRING").options(**READ_OPTIONS).option("sep", sep)
     df = reader.csv(path)
     columns = [c for c in df.columns if c != CORRUPT]
-    framed = df.select(*columns, CORRUPT, F.col("_metadata.file_path").alias(SOURCE_FILE))
+    framed = df.select(*columns, CORRUPT, F.col("_metadata.file_path").alias(SOURCE_FILE), F.col(CORRUPT).isNotNull().alias(REJECTED))
     return ParsedSource(framed, columns)
 
 

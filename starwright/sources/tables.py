@@ -54,18 +54,21 @@ class Catalog:
         """Reads a stored table or view by layer and name."""
         return self.spark.table(self.qualified(layer, table))
 
-    def write_staging(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
+    def write_staging(self, df: DataFrame, layer: str, table: str, part: str | None = None) -> tuple[str, int]:
         """Writes ``df`` to a staging table beside ``table``; returns its name and row count.
 
-        The count is observed during the write, so the rows are computed once.
+        The count is observed during the write, so the rows are computed once. The table is
+        partitioned by the column ``part``, if given.
         """
         self.ensure_namespaces([layer])
         # A fresh name per write: a staging table left by an interrupted run is never reused.
         staging = self.qualified(layer, f"{table}__staging_{uuid.uuid4().hex[:12]}")
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet") \
-                .saveAsTable(staging)
+            writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
+            if part:
+                writer = writer.partitionBy(part)
+            writer.saveAsTable(staging)
         except Exception:
             # Only this write's own staging table is removed; the target is untouched.
             self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
@@ -96,10 +99,13 @@ class Catalog:
                 self._rename(previous, self.qualified(layer, done))
             raise RefreshError(layer, table, exc) from exc
         for previous in aside.values():
-            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
+            self.spark.sql(f"DROP {self._kind(previous)} IF EXISTS {previous}")
+
+    def _kind(self, name: str) -> str:
+        return "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
 
     def _rename(self, old: str, new: str) -> None:
-        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+        self.spark.sql(f"ALTER {self._kind(old)} {old} RENAME TO {new}")
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> int:
         """Replaces a table whole with ``df``'s rows and returns the number written.
@@ -143,8 +149,22 @@ class Catalog:
             self.spark.conf.set(setting, before)
 
     def replace_view(self, layer: str, name: str, query: str) -> None:
-        """Stores ``query`` as a view in the metastore, where every session finds it; it is evaluated on each read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
+        """Stores ``query`` as a view in the metastore, where every session finds it; it is evaluated on each read.
+
+        A table of that name is replaced, and stays if the view can't be stored.
+        """
+        view, previous = self.qualified(layer, name), None
+        if self.exists(layer, name) and self._kind(view) == "TABLE":
+            previous = self.qualified(layer, f"{name}__previous_{uuid.uuid4().hex[:12]}")
+            self._rename(view, previous)
+        try:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        except Exception:
+            if previous:
+                self._rename(previous, view)
+            raise
+        if previous:
+            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
 
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Names a query for SQL in this session; it is evaluated on each read."""

@@ -81,6 +81,23 @@ def test_bronze_load_round_trips_and_fails_on_many_bad_lines(spark, scratch):
         jobs.load_bronze(spark, {**paths, "erp_px_cat_g1v2": str(bad_dir)}, cat)
     assert err.value.table == "erp_px_cat_g1v2"
     assert cat.scan_table("bronze", "erp_px_cat_g1v2").count() == raw["erp_px_cat_g1v2"].count()
+    assert len([t for t in spark.catalog.listTables("rt_bronze") if t.tableType != "VIEW"]) == len(raw)
+
+
+def test_bronze_load_stores_each_line_once_and_keeps_rejected_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs.schemas, "SOURCES", {"erp_px_cat_g1v2": jobs.schemas.SOURCES["erp_px_cat_g1v2"]})
+    # Made up: one good line and two that don't fit the columns.
+    (scratch / "part.csv").write_text("id,cat,subcat,maintenance\nA_B,Bikes,Road,Yes\nX1,a\nX2,b\n")
+    cat = _catalog(spark, scratch, "once_")
+    cat.full_refresh(spark.range(3), "bronze", "erp_px_cat_g1v2")  # a table of that name gives way to the view, and the other way round
+    report = jobs.load_bronze(spark, {"erp_px_cat_g1v2": str(scratch / "part.csv")}, cat).first()
+    assert (report["rows_loaded"], report["rows_rejected"]) == (1, 2)
+    assert [tuple(r) for r in cat.scan_table("bronze", "erp_px_cat_g1v2").collect()] == [("A_B", "Bikes", "Road", "Yes")]
+    rejected = cat.scan_table("bronze", "erp_px_cat_g1v2__rejected").collect()
+    assert sorted(r["line"] for r in rejected) == ["X1,a", "X2,b"] and all(r["file_name"].endswith("part.csv") for r in rejected)
+    assert len([t for t in spark.catalog.listTables("once_bronze") if t.tableType != "VIEW"]) == 1
+    cat.full_refresh(spark.range(3), "bronze", "erp_px_cat_g1v2")
+    assert cat.scan_table("bronze", "erp_px_cat_g1v2").count() == 3
 
 
 def test_silver_and_gold_rebuild_twice_identically(spark, scratch):
