@@ -15,23 +15,27 @@ from pyspark.sql.streaming import StreamingQuery
 from starwright import schemas
 from starwright.plans.silver import silver_sales
 
+#: Bytes of arrived files that one batch takes. A backlog of small files so costs a few batches, not one per file.
+BATCH_BYTES = 1 << 30
 
-def read_sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
+
+def read_sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
                       file_format: str = "parquet") -> DataFrame:
-    """Raw order lines from files landing in ``source_dir``, oldest file first."""
-    return (spark.readStream.schema(schemas.CRM_SALES_DETAILS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .format(file_format).load(source_dir))
+    """Raw order lines from files landing in ``source_dir``, oldest file first.
+
+    A batch takes ``max_files_per_trigger`` files, or else as many as fit in ``BATCH_BYTES``.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schemas.CRM_SALES_DETAILS).option(*limit).format(file_format).load(source_dir)
 
 
 def start_silver_sales_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_location: str,
-                              max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Cleans each arriving line with the silver rules and appends it to Parquet files at ``target_dir``.
 
     The cleaning is row-level (no state); the file sink's commit log makes the
     appends exactly-once across restarts. With ``available_now`` the query
-    processes what has arrived, in batches of ``max_files_per_trigger`` files,
-    then stops.
+    processes what has arrived, in batches as in ``read_sales_stream``, then stops.
     """
     cleaned = silver_sales(read_sales_stream(spark, source_dir, max_files_per_trigger))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
@@ -50,7 +54,7 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_location: str,
-                               max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keeps per-date revenue and line counts current as files arrive, late lines included.
 
     A stateful aggregation with no watermark: a line for any past date updates

@@ -46,3 +46,24 @@ def test_daily_revenue_stream_matches_batch_totals(spark, scratch):
     got = sorted(spark.read.parquet(target).collect(), key=repr)
     expected = sorted(daily_revenue(raw).collect(), key=repr)
     assert got == expected
+
+
+def test_a_backlog_of_small_files_takes_few_batches(spark, scratch):
+    raw, files = _land(spark, scratch, rows_per_file=500)
+    assert len(files) >= 12
+    inbox = scratch / "inbox"
+    _deliver(files, inbox)
+    for name, start in {"lines": start_silver_sales_stream, "totals": start_daily_revenue_stream}.items():
+        query = start(spark, str(inbox), str(scratch / name), str(scratch / f"{name}-progress"))
+        query.awaitTermination()
+        assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == 1
+    assert spark.read.parquet(str(scratch / "lines")).count() == raw.count()
+
+
+def test_a_batch_can_be_limited_to_a_number_of_files(spark, scratch):
+    _, files = _land(spark, scratch)
+    inbox = scratch / "inbox"
+    _deliver(files, inbox)
+    query = start_silver_sales_stream(spark, str(inbox), str(scratch / "out"), str(scratch / "ckpt"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == len(files)
