@@ -29,6 +29,7 @@ SLOTS = 128
 BANDS = 24
 BAND_SLOTS = 8
 _HUBS = 64  # about how many members of a band all its others meet before those of all other groups do
+_PART_ROWS = 2000  # members of a band that a task compares at a time
 _PERIOD = 1 << 14  # steps after which the random bits repeat
 _KINDS = 16  # characters are told apart by a hash of this many values
 _CHUNK_BYTES = 16 << 20
@@ -139,6 +140,26 @@ def _bands(fingerprint: Column) -> Column:
                      for b in range(BANDS)])
 
 
+_WORD = 16  # slots in a 64-bit number
+_WORDS = [f"slots{i}" for i in range(SLOTS // _WORD)]
+
+
+def _packed(fingerprint: Column) -> list[Column]:
+    """A fingerprint as 64-bit numbers, four bits per slot."""
+    return [F.conv(F.substring(fingerprint, i * _WORD + 1, _WORD), 16, -10).cast("long").alias(name) for i, name in enumerate(_WORDS)]
+
+
+def _packed_likeness(a: str, b: str) -> Column:
+    """``likeness`` of the packed fingerprints of two aliased sides of a join."""
+    differing = F.lit(0)
+    for name in _WORDS:
+        bits = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return (SLOTS - differing) / SLOTS
+
+
 def _alike(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
     """The different pairs of nodes ``a`` and ``b`` whose fingerprints agree in a share of at least ``least``."""
     sides = [named.select(F.col("node").alias(side), F.col("fingerprint").alias(f"print_{side}")) for side in "ab"]
@@ -151,8 +172,9 @@ def _link_bands(prints: DataFrame, least: float) -> DataFrame:
 
     Documents known to be connected need no further comparison. So each first meets the
     smallest id in its bands, then about ``_HUBS`` members of every band that still holds
-    several groups, and at last all members of other groups. Ids alone meet in bands;
-    fingerprints join them once per pair.
+    several groups, and at last all members of other groups. In these bands fingerprints are
+    compared where they meet, so only links leave the join, and large bands are dealt to
+    several tasks.
     """
     named = Staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "named")
     equal = prints.join(named.df, "fingerprint").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
@@ -166,17 +188,19 @@ def _link_bands(prints: DataFrame, least: float) -> DataFrame:
         sizes = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
         several = sizes.groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "group"))["group"].alias("largest"),
                                             F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-        members = Staged(grouped.join(several, "band"), "members")
+        members = Staged(grouped.join(several, "band").join(named.df.select("node", *_packed(F.col("fingerprint"))), "node"), "members")
         # Of two members of different groups, one at least is outside the band's largest group.
         chosen = F.col("group") != F.col("largest")
         if hubs is not None:
             chosen = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("all") < hubs * (1 << 30)
         else:  # smaller bands have been compared in full
             chosen &= F.col("all") > _HUBS
-        other = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group"))
-        pairs = members.df.where(chosen).alias("a").join(members.df.alias("b"), other).select(
-            F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-        groups = components(_alike(pairs, named.df, least).unionByName(groups.toDF("a", "b")))
+        parts = F.ceil(F.col("all") / _PART_ROWS).cast("int")
+        a = members.df.where(chosen).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("a")
+        b = members.df.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).alias("b")
+        other = (F.col("a.band") == F.col("b.band")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.group") != F.col("b.group"))
+        links = a.join(b, other & (_packed_likeness("a", "b") >= least)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        groups = components(links.unionByName(groups.toDF("a", "b")))
         members.remove()
     keyed.remove()
     named.remove()
