@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright import schemas
 from starwright.operators.surrogate import PublishedKeys
 from starwright.plans import gold, silver
+from starwright.session import size_shuffles
 
 DEFAULT_AS_OF = datetime.date(2026, 1, 1)
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Reads the six raw tables stored as Parquet under ``source_dir`` with their fixed schemas."""
+    """Reads the six raw tables stored as Parquet under ``source_dir`` with their fixed schemas.
+
+    The session's shuffles are sized for the order lines, the largest of them.
+    """
     base = source_dir.rstrip("/")
-    return {name: spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
-            for name, schema in schemas.SOURCES.items()}
+    raw = {name: spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
+           for name, schema in schemas.SOURCES.items()}
+    size_shuffles(spark, raw["crm_sales_details"].count())  # Parquet files know their row counts
+    return raw
 
 
 class Warehouse:

@@ -1,4 +1,4 @@
-"""Session helpers: staged tables in the cluster's shared checkpoint folder."""
+"""Session helpers: staged tables in the cluster's shared checkpoint folder, and shuffles that fit the data."""
 
 from __future__ import annotations
 
@@ -7,6 +7,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows of the largest table per shuffle partition. Spark merges partitions that turn out small.
+ROWS_PER_PARTITION = 500_000
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def size_shuffles(spark: SparkSession, rows: int) -> None:
+    """Lets shuffles in this session start with enough partitions for a table of ``rows`` rows.
+
+    So the rows that one task sorts or groups don't grow with the table. Adaptive execution
+    merges small partitions afterwards. The number is only ever raised.
+    """
+    now = int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows > now * ROWS_PER_PARTITION:
+        spark.conf.set(_FIRST_PARTITIONS, str(-(-rows // ROWS_PER_PARTITION)))
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
