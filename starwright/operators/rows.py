@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.cleanse import fold_key
+from starwright.session import ROWS_PER_PARTITION
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
@@ -69,3 +71,15 @@ def group_count(df: DataFrame, keys: Sequence[Column | str], min_count: int = 1,
 def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sorts ascending on the columns, nulls first, text in binary order."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns])
+
+
+def deal_rows(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Brings rows with equal ``keys`` together, in as many partitions as ``rows`` rows need.
+
+    Joins and groupings on these keys then sort and hold about ``ROWS_PER_PARTITION`` rows per
+    task, however large the table is. One that fits the session's shuffle partitions stays as it is.
+    """
+    partitions = math.ceil(rows / ROWS_PER_PARTITION)
+    if partitions <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(partitions, *keys)

@@ -18,6 +18,7 @@ from starwright.functions.cleanse import fold_key, int_to_date, whole_years_betw
 from starwright.operators.dimensional import Lookup, resolve_keys, valid_versions
 from starwright.operators.pairs import frequent_pairs
 from starwright.operators.ranks import share_borders, share_score
+from starwright.operators.rows import deal_rows
 from starwright.operators.surrogate import surrogate_key
 from starwright.plans.silver import value_rules
 from starwright.plans.warehouse import Warehouse
@@ -329,11 +330,14 @@ def fact_sales_point_in_time(w: Warehouse) -> DataFrame:
 
 
 def _own_lines(w: Warehouse) -> DataFrame:
-    """Cleaned order lines of known customers, each once, however many ERP rows its customer has."""
+    """Cleaned order lines of known customers, each once, however many ERP rows its customer has.
+
+    They are dealt by customer, so that what a task groups doesn't grow with the table.
+    """
     known = w.silver_customers.select(F.col("cust_id").alias("customer_id")).distinct()
     lines = w.silver_sales.select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_ord_num").alias("order_number"),
                                   F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"))
-    return lines.where("customer_id IS NOT NULL").join(known, "customer_id")
+    return deal_rows(lines.where("customer_id IS NOT NULL"), ["customer_id"], lines.count()).join(known, "customer_id")
 
 
 def customer_segments(w: Warehouse, as_of: datetime.date | None = None) -> DataFrame:

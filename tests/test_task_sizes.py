@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starwright import schemas, session
-from starwright.plans import checks
+from starwright.operators import rows
+from starwright.plans import checks, reports
 from starwright.plans.warehouse import Warehouse
 
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -18,7 +19,8 @@ def source_dir(spark, tmp_path, monkeypatch):
     made_up = {"crm_sales_details": [*lines, lines[0]], "crm_cust_info": [(c, f"C{c}", "A", "B", "S", "F", None) for c in range(40)]}
     for name, schema in schemas.SOURCES.items():
         spark.createDataFrame(made_up.get(name, []), schema).write.parquet(f"{tmp_path}/{name}.parquet")
-    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    for module in (session, rows):
+        monkeypatch.setattr(module, "ROWS_PER_PARTITION", 10)
     yield str(tmp_path)
     spark.conf.unset(FIRST_PARTITIONS)
 
@@ -33,3 +35,11 @@ def test_groupings_start_with_partitions_for_all_order_lines(spark, source_dir):
     assert [r["copies"] for r in repeated.collect()] == [2]
     session.size_shuffles(spark, 50)  # a smaller table leaves the larger number
     assert spark.conf.get(FIRST_PARTITIONS) == "30"
+
+
+def test_customer_reports_deal_lines_by_customer(spark, source_dir):
+    w = Warehouse.from_dir(spark, source_dir)
+    segments = reports.customer_segments_fixed(w)
+    assert "REPARTITION_BY_NUM" in _plan(segments)
+    assert sum(r["revenue"] for r in segments.collect()) == 3000
+    assert "REPARTITION_BY_NUM" in _plan(reports.customer_lifetime_value(w))
