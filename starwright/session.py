@@ -7,20 +7,28 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Rows of the largest table per shuffle partition. Spark merges partitions that turn out small.
+#: Rows of the largest table per task that reads or shuffles it. Spark merges shuffle partitions that turn out small.
 ROWS_PER_PARTITION = 500_000
+#: Shuffled bytes up to which it merges them. Order lines take 13 bytes or more there, so Spark's own 64 MiB hold millions.
+MERGED_BYTES = 8 << 20
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_READ_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def size_shuffles(spark: SparkSession, rows: int) -> None:
-    """Lets shuffles in this session start with enough partitions for a table of ``rows`` rows.
+    """Lets reads and shuffles in this session have enough partitions for a table of ``rows`` rows.
 
-    So the rows that one task sorts or groups don't grow with the table. Adaptive execution
-    merges small partitions afterwards. The number is only ever raised.
+    So the rows that one task sorts or groups, before a shuffle or after it, don't grow with
+    the table. Adaptive execution merges small shuffle partitions afterwards, up to
+    ``MERGED_BYTES`` unless the session names a size. The numbers are only ever raised.
     """
-    now = int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    if rows > now * ROWS_PER_PARTITION:
-        spark.conf.set(_FIRST_PARTITIONS, str(-(-rows // ROWS_PER_PARTITION)))
+    for name, default in ((_FIRST_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions")),
+                          (_READ_PARTITIONS, spark.sparkContext.defaultParallelism)):
+        if rows > int(spark.conf.get(name, None) or default) * ROWS_PER_PARTITION:
+            spark.conf.set(name, str(-(-rows // ROWS_PER_PARTITION)))
+    if spark.conf.get(_MERGED_BYTES, None) is None:
+        spark.conf.set(_MERGED_BYTES, str(MERGED_BYTES))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -10,6 +10,8 @@ from starwright.plans import checks, reports
 from starwright.plans.warehouse import Warehouse
 
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+READ_PARTITIONS = "spark.sql.files.minPartitionNum"
+MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture()
@@ -22,7 +24,8 @@ def source_dir(spark, tmp_path, monkeypatch):
     for module in (session, rows):
         monkeypatch.setattr(module, "ROWS_PER_PARTITION", 10)
     yield str(tmp_path)
-    spark.conf.unset(FIRST_PARTITIONS)
+    for name in (FIRST_PARTITIONS, READ_PARTITIONS, MERGED_BYTES):
+        spark.conf.unset(name)
 
 
 def _plan(df) -> str:
@@ -37,6 +40,17 @@ def test_groupings_start_with_partitions_for_all_order_lines(spark, source_dir):
     assert spark.conf.get(FIRST_PARTITIONS) == "30"
 
 
+def test_reads_and_merged_partitions_hold_a_bounded_part_of_the_lines(spark, source_dir):
+    spark.conf.unset(MERGED_BYTES)
+    trend = reports.monthly_sales_trend(Warehouse.from_dir(spark, source_dir))
+    assert spark.conf.get(READ_PARTITIONS) == "30"
+    assert spark.conf.get(MERGED_BYTES) == str(8 << 20)
+    assert sum(r["revenue"] for r in trend.collect()) == 3000
+    spark.conf.set(MERGED_BYTES, "1m")  # a size that the session names stays
+    session.size_shuffles(spark, 300)
+    assert spark.conf.get(MERGED_BYTES) == "1m"
+
+
 def test_customer_reports_deal_lines_by_customer(spark, source_dir):
     w = Warehouse.from_dir(spark, source_dir)
     segments = reports.customer_segments_fixed(w)
