@@ -78,10 +78,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> Par
     return ParsedSource(framed, columns)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", compression: str = "none") -> None:
     """Writes ``df`` as unquoted delimited text with a header, null as an empty field.
 
     Padding is kept. One part file per partition; values must not contain the
-    separator, a quote or a line break.
+    separator, a quote or a line break. ``read_csv`` also takes files with ``compression``,
+    such as ``gzip``, each in one task.
     """
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("sep", sep).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("sep", sep).csv(path, compression=compression)
