@@ -55,6 +55,15 @@ def test_failed_refresh_keeps_previous_table(spark, scratch):
     assert cat.scan_table("silver", "t").count() == 5
 
 
+def test_compressed_extracts_read_like_plain_ones(spark, scratch):
+    df = spark.createDataFrame([(1, " a "), (2, None), (None, "b")], "id int, name string")
+    path = str(scratch / "packed")
+    write_csv(df, path, compression="gzip")
+    assert list((scratch / "packed").glob("*.csv.gz")) and not list((scratch / "packed").glob("*.csv"))
+    read = read_csv(spark, path, "id int, name string").frame.select("id", "name", "_rejected").collect()
+    assert sorted(map(tuple, read), key=str) == sorted([(1, " a ", False), (2, None, False), (None, "b", False)], key=str)
+
+
 def test_bronze_load_round_trips_and_fails_on_many_bad_lines(spark, scratch):
     raw = read_sources(spark, str(data_dir() / "sf0.001"))
     paths = {}
