@@ -486,16 +486,25 @@ def recommend_products(w: Warehouse) -> DataFrame:
     best = Window.partitionBy("bought").orderBy(F.desc("pair_orders"), "partner")
     partners = Staged(both.join(listed, "partner", "left_semi").withColumn("place", F.row_number().over(best))
                       .where(F.col("place") <= PARTNERS_PER_PRODUCT).drop("place"), "partners").df
+    # Products are numbered in the order of their names: numbers are smaller, and ties among them go the same way.
+    names = partners.select(F.col("bought").alias("name")).union(partners.select("partner")).distinct()
+    numbered, products = surrogate_key(names, [F.col("name")], "number")
+    numbered = numbered.withColumn("number", F.col("number").cast("int"))
+    bought, partner = (numbered.toDF(f"{c}_number", c) for c in ("bought", "partner"))
+    offers = partners.join(bought, "bought").join(partner, "partner").select("bought_number", "partner_number", "pair_orders")
+    # Each product also offers itself, which marks what the customer has.
+    offers = Staged(offers.union(numbered.select("number", "number", F.lit(0).cast("long"))), "offers").df
     known = w.silver_customers.select(F.col("cust_id").alias("customer_id"))
-    lines = w.silver_sales.select(F.col("sls_cust_id").alias("customer_id"), fold_key("sls_prd_key").alias("product_number"))
-    has = Staged(lines.dropna().distinct().join(known, "customer_id", "left_semi"), "has").df
-    suggested = resolve_keys(has, [Lookup(partners, None, "product_number", "bought")]).where("partner IS NOT NULL")
-    # Products that the customer has meet their scores in one grouping, which then leaves them out.
-    scored = suggested.select("customer_id", F.col("partner").alias("product_number"), F.col("pair_orders").alias("score"), F.lit(False).alias("had"))
-    scores = scored.unionByName(has.select("*", F.lit(0).cast("long").alias("score"), F.lit(True).alias("had"))).groupBy("customer_id", "product_number").agg(
-        F.sum("score").alias("score"), F.bool_or("had").alias("had"))
-    ranked = scores.where("NOT had").withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")))
-    return ranked.where(F.col("rank") <= RECOMMENDATIONS).select("customer_id", "rank", "product_number", "score")
+    lines = w.silver_sales.select(F.col("sls_cust_id").alias("customer_id"), fold_key("sls_prd_key").alias("product")).dropna()
+    has = resolve_keys(lines, [Lookup(numbered, products, "product", "name")]).where("number IS NOT NULL").select("customer_id", "number").distinct()
+    # Brought together by customer before each product becomes up to eleven offers, which then need no shuffle.
+    own = has.repartition("customer_id").join(known, "customer_id", "left_semi")
+    scores = resolve_keys(own, [Lookup(offers, None, "number", "bought_number")]).groupBy("customer_id", "partner_number").agg(
+        F.sum("pair_orders").alias("score"), F.bool_or(F.col("number") == F.col("partner_number")).alias("had"))
+    ranked = scores.where("NOT had").withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "partner_number")))
+    best_offers = ranked.where(F.col("rank") <= RECOMMENDATIONS)
+    return resolve_keys(best_offers, [Lookup(numbered, products, "partner_number", "number")]).select(
+        "customer_id", "rank", F.col("name").alias("product_number"), "score")
 
 
 def product_margin_by_year(w: Warehouse) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import permutations
+
 import pytest
 
 from starwright import schemas, session
@@ -57,3 +60,29 @@ def test_customer_reports_deal_lines_by_customer(spark, source_dir):
     assert "REPARTITION_BY_NUM" in _plan(segments)
     assert sum(r["revenue"] for r in segments.collect()) == 3000
     assert "REPARTITION_BY_NUM" in _plan(reports.customer_lifetime_value(w))
+
+
+def test_offers_meet_at_their_customer_without_a_shuffle(spark, source_dir):
+    made_up = [(f"O{order}", f"P-{(order * order + place * (order % 3 + 1)) % 13}", order % 9) for order in range(200) for place in range(4)]
+    lines = spark.createDataFrame(made_up, "sls_ord_num string, sls_prd_key string, sls_cust_id long")
+    listed = spark.createDataFrame([(f"p-{n}",) for n in range(12)], "prd_key string")
+    w = Warehouse(Warehouse.from_dir(spark, source_dir).raw, cleaned={"crm_sales_details": lines, "crm_prd_info": listed})
+    found = reports.recommend_products(w)
+    above = _plan(found).split("REPARTITION_BY_COL")[0]
+    assert above.count("hashpartitioning") == 1  # that of the products by customer
+
+    orders, has = {}, {}
+    for order, product, customer in made_up:
+        orders.setdefault(order, set()).add(product)
+        has.setdefault(customer, set()).add(product)
+    held, both = Counter(p for o in orders.values() for p in o), Counter(x for o in orders.values() for x in permutations(o, 2))
+    partners = {p: sorted((-n, b) for (a, b), n in both.items() if a == p and b != "P-12" and n >= 5 and n * len(orders) > held[a] * held[b])[:10] for p in held}
+    expected = set()
+    for customer, own in has.items():
+        scores = Counter()
+        for product in own:
+            for n, partner in partners[product]:
+                scores[partner] -= n
+        best = sorted((-n, p) for p, n in scores.items() if p not in own)[:5]
+        expected |= {(customer, rank, p, -n) for rank, (n, p) in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected and expected
