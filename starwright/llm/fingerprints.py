@@ -178,9 +178,11 @@ def _link_bands(prints: DataFrame, least: float) -> DataFrame:
     """
     named = Staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "named")
     equal = prints.join(named.df, "fingerprint").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    keyed = Staged(named.df.select("node", F.explode(_bands(F.col("fingerprint"))).alias("band")), "bands")
-    first = keyed.df.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("band", "a")
-    met = keyed.df.withColumnRenamed("node", "b").join(first, "band").where("a < b")
+    keyed = named.df.select("node", F.explode(_bands(F.col("fingerprint"))).alias("band"))
+    # Most bands hold one fingerprint, which meets none there: only the others are stored and shuffled again.
+    several = keyed.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
+    keyed = Staged(keyed.join(several, "band"), "bands")
+    met = keyed.df.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b"))
     groups = components(equal.unionByName(_alike(met, named.df, least)))
     for hubs in (_HUBS, None):
         grouped = keyed.df.join(groups.withColumnRenamed("doc_id", "node"), "node", "left").select(

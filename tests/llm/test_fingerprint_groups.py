@@ -39,3 +39,20 @@ def test_a_large_band_of_unlinked_texts_hands_on_few_pairs(spark, monkeypatch):
                 group = {d: low if g == high else g for d, g in group.items()}
     assert got == group
     assert 1 < len(set(group.values())) < 200
+
+
+def test_bands_of_a_single_text_are_not_stored(spark, monkeypatch):
+    unlike = _varied(300, 1.0, seed=7)
+    twins = [(1000 + i, n, ("0" if text[0] != "0" else "1") + text[1:]) for i, n, text in unlike[:5]]
+    stored = {}
+
+    class Counted(fingerprints.Staged):
+        def __init__(self, df, label):
+            super().__init__(df, label)
+            stored[label] = self.df.count()
+
+    monkeypatch.setattr(fingerprints, "Staged", Counted)
+    prints = spark.createDataFrame(unlike + twins, "doc_id long, n_chars long, fingerprint string")
+    groups = {r["doc_id"]: r["group_id"] for r in fingerprints.group_alike(prints).collect()}
+    assert groups == {i: i for i in range(300)} | {1000 + i: i for i in range(5)}
+    assert stored["bands"] <= 2 * 5 * fingerprints.BANDS + 50  # the twins' bands, and a few shared by chance
